@@ -8,8 +8,10 @@ fresh temporary folder chosen and set.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +45,36 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Cluster deployments install the package on every executor; a local
+    session started from any folder gets a zip of it through ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_urbanpulse_shipped", False) or not sc.master.startswith("local"):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_dir(spark)}/urbanpulse/pkg-{uuid.uuid4().hex[:12]}"
+    if "://" in target and not target.startswith("file:"):
+        return
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "urbanpulse.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._urbanpulse_shipped = True
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)
