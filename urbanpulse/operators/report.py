@@ -79,7 +79,7 @@ def trailing_period_rows(features: DataFrame, span_weeks: int = 4) -> DataFrame:
                     (F.col("week_start") == last).alias("is_latest")))
 
 
-def _category_list(df: DataFrame) -> list[str]:
+def category_list(df: DataFrame) -> list[str]:
     cats = [r[0] for r in df.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()]
     if len(cats) > MAX_CATEGORIES:
         raise ValueError("too many categories for a category grid")
@@ -105,7 +105,7 @@ def recent_change(trailing: DataFrame, window_days: int = 28) -> DataFrame:
     stats = (window_rows.groupBy("category", "neighbourhood")
              .agg(F.sum(F.when(F.col("is_latest"), F.col("volume"))).alias("cur"),
                   F.avg("volume").alias("prev")))
-    grid = category_grid(at_latest.select("neighbourhood").distinct(), _category_list(at_latest))
+    grid = category_grid(at_latest.select("neighbourhood").distinct(), category_list(at_latest))
     joined = grid.join(stats, ["category", "neighbourhood"], "left")
     prev = F.col("prev")
     return joined.select(
