@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITTED = "_committed"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -29,13 +29,13 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; creation is atomic on the supported file systems."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     out = fs.create(p, False)
     if text:
         out.write(bytearray(text.encode("utf-8")))
@@ -43,7 +43,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -59,7 +59,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
+    fs, p = filesystem(spark, folder)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -97,3 +97,24 @@ def read_table(spark: SparkSession, table: str, schema=None, fmt: str = "parquet
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(version)
+
+
+def write_tables(tables: dict[str, DataFrame], table: str) -> str:
+    """Write several sub-tables as one version of ``table``, published together."""
+    spark = next(iter(tables.values())).sparkSession
+    name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for sub, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{table}/{name}/{sub}")
+    write_marker(spark, f"{table}/{COMMITTED}/{name}")
+    return f"{table}/{name}"
+
+
+def read_sub_table(spark: SparkSession, table: str, sub: str, schema=None) -> DataFrame | None:
+    """A sub-table of the newest committed version, or None before the first commit."""
+    version = current_version(spark, table)
+    if version is None:
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{version}/{sub}")
