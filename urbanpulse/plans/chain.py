@@ -7,6 +7,7 @@ instant -> calendar parts + category -> weekly volumes -> features.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from urbanpulse.operators import requests as req
 from urbanpulse.operators import volumes as vol
@@ -50,3 +51,22 @@ def features_from_tables(requests: DataFrame, rules: list[tuple[str, str]],
                          payloads: DataFrame | None) -> DataFrame:
     weather = wx.weekly_weather(payloads) if payloads is not None else None
     return features_from_weekly(weekly_from_requests(requests, rules), weather)
+
+
+def weekly_from_normalized(normalized: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Weekly volumes from the normalize job's output tables.
+
+    A request counts only when its latest export row is valid, exactly as when
+    counting from the landed rows: the latest export per request is taken
+    over the valid and the rejected rows together.
+    """
+    keys = (normalized.select("request_id", "snapshot_ts", F.lit(True).alias("valid"))
+            .unionByName(rejected.select("request_id", "snapshot_ts", F.lit(False).alias("valid"))))
+    latest = (keys.groupBy("request_id")
+              .agg(F.max_by("valid", "snapshot_ts").alias("valid"),
+                   F.max("snapshot_ts").alias("snapshot_ts"))
+              .filter("valid").drop("valid"))
+    current = normalized.join(latest, ["request_id", "snapshot_ts"], "left_semi").dropDuplicates(
+        ["request_id"])
+    events = calendar_parts(parse_open_timestamps(current))
+    return vol.weekly_volumes(events)
