@@ -27,9 +27,15 @@ def load_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_from_tables(spark: SparkSession, root: str, with_weather: bool = True) -> DataFrame:
-    """The features rows computed from the landed tables (not written)."""
+    """The features rows computed from the landed tables (not written).
+
+    The weekly table is small next to the requests (weeks x categories x
+    neighbourhoods) and every report and model query reads it several times
+    (table-wide anchors, category lists, per-slice passes), so it is persisted.
+    """
     payloads = load_payloads(spark, root) if with_weather else None
-    return chain.features_from_tables(load_requests(spark, root), load_rules(spark, root), payloads)
+    features = chain.features_from_tables(load_requests(spark, root), load_rules(spark, root), payloads)
+    return features.persist()
 
 
 # --- weather -------------------------------------------------------------------
