@@ -38,7 +38,15 @@ def dedupe_exact_rows(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id", "snapshot_ts"]).select(*REQUEST_COLUMNS)
 
 
-def _latest_per_request(requests: DataFrame, columns: list[str]) -> DataFrame:
+def current_rows(requests: DataFrame, columns: list[str] = REQUEST_COLUMNS) -> DataFrame:
+    """Values of ``columns`` from each request's latest export, with
+    ``first_snapshot_ts`` and ``n_exports``.
+
+    The latest row is picked by one aggregation over a struct of the columns,
+    and the optimizer cannot prune fields out of that struct; a job that needs
+    a few columns passes only those, so the scan reads and the shuffle moves
+    nothing else (the free-text description above all).
+    """
     payload = [c for c in columns if c not in ("request_id",)]
     latest = F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("snapshot_ts"))
     agg = (requests.groupBy("request_id")
@@ -55,7 +63,7 @@ def upsert_current_requests(requests: DataFrame) -> DataFrame:
     is the first export the request appeared in and ``n_exports`` the number of
     distinct exports that carried it.
     """
-    out = _latest_per_request(requests, REQUEST_COLUMNS)
+    out = current_rows(requests, REQUEST_COLUMNS)
     return out.select(
         "request_id", "snapshot_ts", "first_snapshot_ts", "n_exports",
         *[c for c in REQUEST_COLUMNS if c not in ("request_id", "snapshot_ts")],

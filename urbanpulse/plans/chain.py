@@ -18,7 +18,8 @@ from urbanpulse.operators.taxonomy import category_expr
 
 def valid_current_requests(requests: DataFrame) -> DataFrame:
     """Current row of every request whose current row passes the field check."""
-    return req.upsert_current_requests(requests).filter(req.is_valid())
+    columns = ["request_id", "snapshot_ts", *req.REQUIRED_FIELDS]
+    return req.current_rows(requests, columns).filter(req.is_valid())
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
