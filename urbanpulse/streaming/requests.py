@@ -140,10 +140,13 @@ def stream_weekly_volumes(stream: DataFrame, folder: str, rules: list[tuple[str,
         requests_state = store.read_sub_table(spark, table, "requests")
         cells_state = store.read_sub_table(spark, table, "cells")
         requests_new, cells_new = update_volumes(requests_state, cells_state, batch, rules)
+        # The alerts read the new cells several times (anchors, category grid).
+        cells_new = cells_new.persist() if payloads is not None else cells_new
         tables = {"requests": requests_new, "cells": cells_new}
         if payloads is not None:
             tables["alerts"] = alerts_from_weekly(cells_new, payloads)
         store.write_tables(tables, table)
+        cells_new.unpersist()
 
     run_until_caught_up(stream, f"{folder}/checkpoint", batch_fn)
     return store.read_sub_table(spark, table, "cells")
