@@ -288,21 +288,28 @@ def fold_predictions_trees(cells: DataFrame) -> DataFrame:
     return spread_groups(cells).groupBy(*SLICE_KEYS).applyInPandas(_fold_trees, CELL_PRED_SCHEMA)
 
 
-def _predict_cells(pdf: pd.DataFrame) -> pd.DataFrame:
-    keys = _keys_of(pdf)
-    model = trees.loads(pdf["model"].iloc[0])
-    p = trees.predict(model, pdf[CELL_COLS].to_numpy(float))
-    return pd.DataFrame({**{k: [v] * len(pdf) for k, v in keys.items()},
-                         "fold": [-1] * len(pdf), "b_ma": pdf["b_ma"].astype(int),
-                         "b_rain": pdf["b_rain"].astype(int), "dayofweek": pdf["dayofweek"].astype(int),
-                         "yhat": p})
+def _predict_cells(cells: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    if cells.empty or model.empty or model["model"].iloc[0] is None:
+        return pd.DataFrame(columns=[*SLICE_KEYS, "fold", *CELL_COLS, "yhat"])
+    keys = _keys_of(cells)
+    p = trees.predict(trees.loads(model["model"].iloc[0]), cells[CELL_COLS].to_numpy(float))
+    return pd.DataFrame({**{k: [v] * len(cells) for k, v in keys.items()},
+                         "fold": [-1] * len(cells), "b_ma": cells["b_ma"].astype(int),
+                         "b_rain": cells["b_rain"].astype(int),
+                         "dayofweek": cells["dayofweek"].astype(int), "yhat": p})
 
 
 def cell_predictions(cells: DataFrame, models: DataFrame) -> DataFrame:
-    """Predictions of each slice's stored tree model for the slice's cells."""
-    distinct_cells = cells.filter(F.col("role") == "all").select(*SLICE_KEYS, *CELL_COLS)
-    with_model = null_safe_join(distinct_cells, models.select(*SLICE_KEYS, "model"))
-    return spread_groups(with_model).groupBy(*SLICE_KEYS).applyInPandas(_predict_cells, CELL_PRED_SCHEMA)
+    """Predictions of each slice's stored tree model for the slice's cells.
+
+    The cells and the model table are co-grouped by slice, so each group
+    receives its stored forest once rather than once per cell.
+    """
+    distinct_cells = spread_groups(
+        cells.filter(F.col("role") == "all").select(*SLICE_KEYS, *CELL_COLS))
+    stored = spread_groups(models.select(*SLICE_KEYS, "model"))
+    return (distinct_cells.groupBy(*SLICE_KEYS).cogroup(stored.groupBy(*SLICE_KEYS))
+            .applyInPandas(_predict_cells, CELL_PRED_SCHEMA))
 
 
 # --- metrics -------------------------------------------------------------------------
