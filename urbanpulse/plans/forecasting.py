@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import additive
@@ -146,8 +146,11 @@ def score_with_models(inputs: TrainingInputs, models: DataFrame) -> DataFrame:
         preds = fc.cell_predictions(cells, trained)
         rows = inputs.tree_rows()
         scored = fc.null_safe_join(rows, preds.drop("fold"), extra=fc.CELL_COLS)
-        spread = INTERVAL_Z * F.stddev_pop("yhat").over(Window.partitionBy(*SLICE_KEYS))
-        return (scored.withColumn("half", spread)
+        # One deviation per slice, by partial aggregation: the city-wide slice
+        # holds a quarter of the rows and must not be windowed in one task.
+        spread = scored.groupBy(*SLICE_KEYS).agg(
+            (INTERVAL_Z * F.stddev_pop("yhat")).alias("half"))
+        return (fc.null_safe_join(scored, spread)
                 .select(*SLICE_KEYS, F.col("week_start").alias("ds"),
                         F.col("label").cast("double").alias("y"), "yhat",
                         (F.col("yhat") - F.col("half")).alias("lower"),
