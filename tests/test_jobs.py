@@ -360,3 +360,30 @@ def test_report_table_sections_add_up(spark, sf0001):
     assert sections["heat"] == report.heat_points(spark, sf0001).count()
     alerts = report.alert_messages(spark, sf0001).count()
     assert sections["alert"] == max(alerts, 1)
+
+
+def test_tree_backtest_counts_match_fold_arithmetic(spark, sf0001):
+    keys = ["level", "category", "neighbourhood"]
+    got = forecasting.backtest_boosted_trees(spark, sf0001).toPandas()
+    assert len(got) > 0
+    assert got.coverage.isna().all()
+    assert np.isfinite(got.rmse).all() and np.isfinite(got.mape).all()
+    inputs = forecasting.TrainingInputs(features_from_tables(spark, sf0001))
+    rows = inputs.tree_rows().select(*keys, "week_start").toPandas()
+    stats = inputs.stats.select(*keys, "week_start", "n_weeks").toPandas()
+    expected = {}
+    for key, g in stats.groupby(keys, dropna=False):
+        weeks = sorted(g.week_start)
+        n = len(weeks)
+        t = n // 5
+        tested = set(weeks[n - 4 * t:]) if t > 0 else set()
+        r = rows
+        for k, v in zip(keys, key):
+            r = r[r[k].isna()] if v is None or (isinstance(v, float) and math.isnan(v)) else r[r[k] == v]
+        count = int(r.week_start.isin(tested).sum())
+        if count:
+            expected[tuple(None if (v is None or (isinstance(v, float) and math.isnan(v))) else v
+                           for v in key)] = count
+    actual = {tuple(None if pd.isna(v) else v for v in r[keys]): int(r.n_test)
+              for _, r in got.iterrows()}
+    assert actual == expected

@@ -277,11 +277,12 @@ def _fold_trees(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         X, n, s, _ = _cell_arrays(tr)
         model = trees.fit(X, n, s)
-        p = trees.predict(model, te[CELL_COLS].to_numpy(float))
-        for (bm, br, dw), v in zip(te[CELL_COLS].itertuples(index=False), p):
-            out.append({**keys, "fold": k, "b_ma": int(bm), "b_rain": int(br), "dayofweek": int(dw),
-                        "yhat": float(v)})
-    return pd.DataFrame(out, columns=[*SLICE_KEYS, "fold", *CELL_COLS, "yhat"])
+        preds = te[CELL_COLS].astype(int).reset_index(drop=True)
+        preds["yhat"] = trees.predict(model, te[CELL_COLS].to_numpy(float))
+        preds["fold"] = k
+        out.append(preds.assign(**keys))
+    columns = [*SLICE_KEYS, "fold", *CELL_COLS, "yhat"]
+    return pd.concat(out, ignore_index=True)[columns] if out else pd.DataFrame(columns=columns)
 
 
 def fold_predictions_trees(cells: DataFrame) -> DataFrame:

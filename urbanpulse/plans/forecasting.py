@@ -270,3 +270,26 @@ def backtest_all_slices(spark: SparkSession, root: str) -> DataFrame:
     inputs = _inputs(spark, root)
     per_fold = fc.fold_errors(backtest_scores(inputs), [*SLICE_KEYS, "fold"])
     return fc.mean_over_folds(per_fold, SLICE_KEYS)
+
+
+def backtest_tree_scores(inputs: TrainingInputs) -> DataFrame:
+    """Test rows of every fold of every trained slice, scored by that fold's
+    default-parameter tree refit. Trees carry no interval of their own, so
+    ``lower`` and ``upper`` are null."""
+    preds = fc.fold_predictions_trees(inputs.cells())
+    positions = inputs.stats.select(*SLICE_KEYS, "week_start", "position", "n_weeks")
+    rows = fc.null_safe_join(inputs.tree_rows(), positions, extra=["week_start"])
+    tests = (rows.withColumn("fold", fc.fold_of(F.col("position"), F.col("n_weeks")))
+             .filter(F.col("fold").isNotNull()))
+    scored = fc.null_safe_join(tests, preds, extra=["fold", *fc.CELL_COLS])
+    none = F.lit(None).cast("double")
+    return scored.select(*SLICE_KEYS, "fold", F.col("week_start").alias("ds"),
+                         F.col("label").cast("double").alias("y"), "yhat",
+                         none.alias("lower"), none.alias("upper"))
+
+
+def backtest_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Mean four-fold backtest errors of the default boosted-tree model per
+    trainable slice; coverage is null since the trees give no interval."""
+    per_fold = fc.fold_errors(backtest_tree_scores(_inputs(spark, root)), [*SLICE_KEYS, "fold"])
+    return fc.mean_over_folds(per_fold, SLICE_KEYS)
