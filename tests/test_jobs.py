@@ -387,3 +387,23 @@ def test_tree_backtest_counts_match_fold_arithmetic(spark, sf0001):
     actual = {tuple(None if pd.isna(v) else v for v in r[keys]): int(r.n_test)
               for _, r in got.iterrows()}
     assert actual == expected
+
+
+def test_tree_training_and_evaluation(spark, sf0001):
+    import json
+
+    models = forecasting.train_tree_forecasts(spark, sf0001).toPandas()
+    assert len(models) == hierarchy.hierarchy_slices(spark, sf0001).count()
+    assert set(models.model_type) == {"trees"}
+    trained = models[models.status == "trained"]
+    assert len(trained) > 0
+    grid = {(50, 0.01), (50, 0.1), (100, 0.01), (100, 0.1)}
+    for text in trained.params:
+        p = json.loads(text)
+        assert (p["n_estimators"], p["learning_rate"]) in grid
+    metrics = forecasting.evaluate_tree_forecasts(spark, sf0001).toPandas()
+    assert len(metrics) == len(trained)
+    assert (metrics.n_rows > 0).all()
+    assert metrics.coverage.between(0, 1).all()
+    usable = metrics.rmse.notna() & metrics.mape.notna() & metrics.coverage.notna()
+    assert (metrics.passed == (usable & (metrics.mape < 1.0))).all()

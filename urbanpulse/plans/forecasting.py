@@ -136,6 +136,12 @@ def train_hierarchical_forecasts(spark: SparkSession, root: str, model_type: str
     return models.select(*MODEL_TABLE_COLUMNS)
 
 
+def train_tree_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The training job with the boosted-tree model: grid-searched settings and
+    the stored forest per slice."""
+    return train_hierarchical_forecasts(spark, root, model_type="trees")
+
+
 # --- scoring and evaluation ------------------------------------------------------------
 
 def score_with_models(inputs: TrainingInputs, models: DataFrame) -> DataFrame:
@@ -200,15 +206,21 @@ def evaluation_job(inputs: TrainingInputs, models: DataFrame, out_dir: str,
     return metrics
 
 
-def evaluate_forecasts(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_forecasts(spark: SparkSession, root: str, model_type: str = "additive") -> DataFrame:
     """In-sample accuracy per trained slice and whether it passes the gate."""
     inputs = _inputs(spark, root)
     out_dir = new_run_dir(spark, "evaluation")
-    models = training_job(inputs, out_dir)
+    models = training_job(inputs, out_dir, model_type)
     metrics = evaluation_job(inputs, models, out_dir, fail_on_gate=False)
     return metrics.select(*SLICE_KEYS, "n_rows", "rmse", "mape", "coverage", "passed")
 
 
+def evaluate_tree_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The evaluation job with the boosted-tree model: the interval is the
+    prediction plus or minus 1.28 population deviations of the slice's predictions."""
+    return evaluate_forecasts(spark, root, model_type="trees")
+
+
 def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
     """Score with the trained models, reload the stored table in a new read, score again, compare."""
     inputs = _inputs(spark, root)
