@@ -4,7 +4,7 @@ A rule names a host and the start of a path. It fits the host and all of its
 subdomains, and the longest fitting rule decides. Addresses that no rule fits
 are judged by logistic regression on hashed character n-grams of host and
 path, trained on a small labelled URL table. ``labelled_urls`` makes a starter
-table from site names; any table of addresses and verdicts takes its place.
+table from topic words; any table of addresses and verdicts takes its place.
 """
 
 from __future__ import annotations
@@ -37,25 +37,22 @@ N_FEATURES = 1 << 14
 #: An address is blocked from this probability on, so names unlike any labelled one stay.
 MIN_BLOCK_PROBABILITY = 0.95
 
-#: Invented site names of kinds that a training corpus leaves out: gambling, pills,
+#: Words in the names of sites that a training corpus leaves out: gambling, pills,
 #: adult content, link farms and advertising servers.
-BLOCKED_SITES = """
-    casino-royal online-casino jackpot-slots free-slots poker-room sports-bets
-    lucky-lotto pills-online discount-pharmacy viagra-shop diet-pills
-    adult-video adult-chat xxx-tube porn-hub sex-cams escort-girls hot-dating
-    spam-links link-farm seo-links buy-followers replica-watches payday-loans fast-loans
-    ad-server ads-click click-track pixel-tracker popup-ads banner-ads free-warez
-    crack-serial keygen-crack torrent-crack""".split()
-
-#: Invented names of ordinary sites.
-ALLOWED_SITES = """
-    city-library public-archive history-museum science-news daily-paper evening-post weather-station
-    river-garden mountain-club cooking-notes family-recipes travel-diary train-times bus-tickets
-    open-university primary-school maths-forum physics-lab chemistry-notes bird-watch plant-guide
-    town-council law-journal health-advice hospital-info music-theory film-reviews book-club
-    software-docs kernel-wiki python-help data-tables map-room photo-album chess-league football-club
-    running-tips bicycle-repair wood-workshop house-plans bank-holidays tax-office theatre-stage
-    other-stories northern-lights information-desk nation-and-region thinking-aloud""".split()
+BLOCKED_TOPICS = """
+    casino slots poker betting bets lottery jackpot pills pharmacy viagra adult porn xxx sex escort
+    dating spam links seo replica payday loans ads adserver tracker track click popup warez crack
+    keygen torrent""".split()
+
+#: Words in the names of ordinary sites.
+ALLOWED_TOPICS = """
+    library archive museum science daily weather garden mountain cooking recipes travel trains
+    university school maths physics chemistry birds plants council law health hospital music film
+    books software kernel python tables maps photo chess football running bicycle house bank
+    theatre stories lights information nation other thinking""".split()
+
+#: Words that sites of either kind carry beside their topic.
+COMPANIONS = ["best", "online", "my", "the", "world", "shop", "city", "news"]
 
 
 def url_host(url: str | Column) -> Column:
@@ -131,16 +128,18 @@ class UrlClassifier:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The starter table: every site name under the same endings and paths."""
+    """The starter table: each topic before and after each companion, under all endings."""
     def each(values: list[str]) -> Column:
         return F.explode(F.array(*[F.lit(v) for v in values]))
 
-    sites = [F.array(*[F.struct(F.lit(s).alias("site"), F.lit(v).alias("verdict")) for s in names])
-             for v, names in (("block", BLOCKED_SITES), ("allow", ALLOWED_SITES))]
-    return (spark.range(1).select(F.explode(F.concat(*sites)).alias("s"))
-            .select("s.*", each(["example.com", "example.net", "example.org"]).alias("ending"))
+    topics = spark.range(1).select(each(BLOCKED_TOPICS).alias("topic"), F.lit("block").alias("verdict"))
+    topics = topics.union(spark.range(1).select(each(ALLOWED_TOPICS), F.lit("allow")))
+    names = topics.select("*", each(COMPANIONS).alias("companion")).select(
+        "verdict", F.explode(F.array(F.concat_ws("-", "topic", "companion"),
+                                     F.concat_ws("-", "companion", "topic"))).alias("name"))
+    return (names.select("*", each(["example.com", "example.net", "example.org"]).alias("ending"))
             .select("*", each(["/", "/en/1023", "/de/58.html", "/fr/77120/"]).alias("path"))
-            .select(F.concat_ws(".", "site", "ending").alias("host"), "path", "verdict"))
+            .select(F.concat_ws(".", "name", "ending").alias("host"), "path", "verdict"))
 
 
 def filter_urls(urls: DataFrame, rules: list[UrlRule], labelled: DataFrame,
