@@ -139,6 +139,14 @@ def judge_documents(measured: DataFrame, host: str = "source") -> DataFrame:
                          (~breaks_a_rule() & F.col("_rejected").isNull()).alias("kept"))
 
 
+def passing_documents(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that no rule and no host verdict rejects, with their own columns."""
+    nested = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+                              F.col(text).alias("text"), F.col(host).alias("host"))
+    measured = written(measure_documents(nested, "text").drop("text"), "quality-counts")
+    return judge_documents(measured, "host").filter("kept").select("document.*")
+
+
 def quality_by_host(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and the verdict for every document of the corpus."""
     documents = read_table(spark, root, "documents").select("doc_id", "source", "text")

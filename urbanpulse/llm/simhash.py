@@ -201,6 +201,18 @@ def similar_documents(documents: DataFrame, shingle: int = 3, distance: int = 3,
         F.col("key").alias(key), F.col("f").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3,
+                            key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest key of each group, with its own columns.
+
+    Documents without a key stay. Rows that share a key stay or go together.
+    """
+    groups = similar_documents(documents, shingle, distance, key, text)
+    repeats = written(groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key"))
+                      .distinct(), "near-duplicates")
+    return documents.join(repeats, F.col(key) == F.col("_key"), "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near-duplicates for every document of the corpus."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
