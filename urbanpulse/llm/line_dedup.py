@@ -7,11 +7,13 @@ Candidates are verified with the exact Jaccard similarity of their character
 5-grams. Connected components join what is similar, and the first line of each
 component stays: that of the smallest document key, then the highest up.
 
-Equal lines share a hash, so only distinct lines are sketched and compared.
+Equal lines share a hash, so only distinct lines are compared.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,21 @@ SHINGLE = 12
 SKETCH = 4
 
 
-def band_keys(line: Column) -> Column:
-    """A key for each pair among the smallest shingle hashes of a line.
+def line_sketch(line: Column) -> Column:
+    """The smallest distinct hashes of the shingles that start at the words of a line."""
+    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))\\S++\\s*+"), F.lit(1))
+    hashes = F.transform(shingles, lambda s: F.xxhash64(s))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+
+
+def band_keys(sketch: str) -> Column:
+    """A key for each pair among the hashes of a sketch.
 
     Lines with fewer than two shingles have no band; they match exact copies only.
     """
-    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?<!\\S)(?=(\\S.{{{SHINGLE - 1}}}))"), F.lit(1))
-    hashes = F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
-    smallest = F.slice(F.sort_array(hashes), 1, SKETCH)
-    pairs = F.transform(smallest, lambda a: F.transform(
-        F.filter(smallest, lambda b: b > a), lambda b: F.xxhash64(a, b)))
-    return F.flatten(pairs)
+    pairs = [F.when(F.size(sketch) > b, F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b))))
+             for a, b in itertools.combinations(range(SKETCH), 2)]
+    return F.array_compact(F.array(*pairs))
 
 
 def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -55,9 +61,9 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
 def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
     """Links between hashes of lines whose similarity is verified.
 
-    ``sketched`` has the ``hash`` and the band ``keys`` of each distinct line.
+    ``sketched`` has the ``hash`` and the ``sketch`` of lines; copies do no harm.
     """
-    bands = sketched.select("hash", F.explode("keys").alias("band"))
+    bands = sketched.select("hash", F.explode(band_keys("sketch")).alias("band"))
     shared = written(bands.groupBy("band").agg(F.min("hash").alias("other"), F.max("hash").alias("last"))
                      .filter("other < last").drop("last"), "shared-bands")
     pairs = written(bands.join(shared, "band").filter("hash > other").select("hash", "other").distinct(),
@@ -76,11 +82,10 @@ def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
 def lines_to_remove(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and the ``positions`` of its lines that repeat a line kept elsewhere."""
     lines = document_lines(documents, key, text)
-    places = written(lines.select("doc", "position", "hash", band_keys(F.col("line")).alias("keys")), "lines")
+    places = written(lines.select("doc", "position", "hash", line_sketch(F.col("line")).alias("sketch")), "lines")
     firsts = written(places.groupBy("hash").agg(F.min(F.struct("doc", "position")).alias("first"),
-                                                F.count(F.lit(1)).alias("n"),
-                                                F.first("keys").alias("keys")), "distinct-lines")
-    linked = connected_components(similar_lines(lines, firsts.select("hash", "keys")))
+                                                F.count(F.lit(1)).alias("n")), "distinct-lines")
+    linked = connected_components(similar_lines(lines, places.select("hash", "sketch")))
     groups = linked.select(F.col("node").alias("hash"), "component").union(
         linked.select("component", "component").distinct())
     in_groups = firsts.select("hash", "first", "n").join(groups, "hash", "left").select(
