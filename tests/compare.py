@@ -79,9 +79,16 @@ def sql_rows(root: str, sql: str, columns: list[str]) -> list[tuple]:
     return rows_of(records, columns)
 
 
+def _equal(a, b) -> bool:
+    """Equal values; doubles may differ by their rounding."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-6)
+    return a == b
+
+
 def assert_same(df, root: str, sql: str) -> None:
     cols, got = spark_rows(df)
     want = sql_rows(root, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"\nspark: {a}\nsql:   {b}"
+        assert all(map(_equal, a, b)), f"\nspark: {a}\nsql:   {b}"

@@ -202,12 +202,16 @@ def with_mean_row(per_fold: DataFrame, keys: list[str]) -> DataFrame:
 
 def backtest_lagged_average(features: DataFrame, keys: list[str] = SERIES_KEYS,
                             min_rows: int = 100) -> DataFrame:
-    """Four expanding folds per series with more than ``min_rows`` rows."""
-    order = Window.partitionBy(*keys).orderBy("year", "week")
-    positioned = (fold_positions(features, keys)
-                  .withColumn("yhat", F.lag("moving_avg_4w", 1).over(order)))
-    tests = (positioned.filter((F.col("n") > min_rows) & F.col("fold").isNotNull()
-                               & F.col("yhat").isNotNull())
+    """Four expanding folds per series with more than ``min_rows`` feature rows.
+
+    The folds divide the rows that have a forecast, which a series' first row has not.
+    """
+    series = Window.partitionBy(*keys)
+    forecast = (features
+                .withColumn("yhat", F.lag("moving_avg_4w", 1).over(series.orderBy("year", "week")))
+                .withColumn("n_rows", F.count(F.lit(1)).over(series))
+                .filter((F.col("n_rows") > min_rows) & F.col("yhat").isNotNull()))
+    tests = (fold_positions(forecast, keys).filter(F.col("fold").isNotNull())
              .withColumn("y", F.col("volume").cast("double")))
     return with_mean_row(fold_metrics(tests, keys), keys).select(
         *keys, "fold", "n_test", "rmse", "mape", "coverage")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.calendar import first_monday_week_start
-from urbanpulse.operators.report import category_list, category_grid
+from urbanpulse.operators.report import category_grid
 from urbanpulse.operators.volumes import SERIES_KEYS
 
 LEVELS = ["global", "neighbourhood", "category", "category_neighbourhood"]
@@ -61,7 +61,7 @@ def hierarchy_slices(features: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_rows"),
                   F.count_distinct("week_start").alias("n_weeks"),
                   F.sum("volume").alias("total_volume")))
-    empty_pairs = (category_grid(features.select("neighbourhood").distinct(), category_list(features))
+    empty_pairs = (category_grid(features.select("neighbourhood").distinct(), features)
                    .withColumn("level", F.lit("category_neighbourhood")))
     pairs = empty_pairs.join(sized.filter(F.col("level") == "category_neighbourhood"),
                              SLICE_KEYS, "left_anti")
@@ -76,7 +76,7 @@ def hierarchy_slices(features: DataFrame) -> DataFrame:
 def key_grid(features: DataFrame) -> DataFrame:
     """Every category with every neighbourhood, with the pair's feature-row count."""
     counts = features.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
-    grid = category_grid(features.select("neighbourhood").distinct(), category_list(features))
+    grid = category_grid(features.select("neighbourhood").distinct(), features)
     return (grid.join(counts, SERIES_KEYS, "left")
             .select("category", "neighbourhood",
                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))

@@ -28,9 +28,6 @@ HINT_DEFAULT = "atenção!"
 HINT_DRY_CATEGORY = "graffiti"
 NO_ALERTS_MESSAGE = "ℹ️ Nenhuma variação significativa detectada nas últimas semanas."
 
-# Categories come from the rule table; more than this is not a category list.
-MAX_CATEGORIES = 100_000
-
 
 def neighbourhood_totals(features: DataFrame) -> DataFrame:
     return features.groupBy("neighbourhood").agg(F.sum("volume").alias("request_count"))
@@ -79,18 +76,14 @@ def trailing_period_rows(features: DataFrame, span_weeks: int = 4) -> DataFrame:
                     (F.col("week_start") == last).alias("is_latest")))
 
 
-def category_list(df: DataFrame) -> list[str]:
-    cats = [r[0] for r in df.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError("too many categories for a category grid")
-    return sorted(c for c in cats if c is not None)
-
+def category_grid(neighbourhoods: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every category that occurs in ``rows`` paired with every row of ``neighbourhoods``.
 
-def category_grid(neighbourhoods: DataFrame, categories: list[str]) -> DataFrame:
-    """Every category paired with every row of ``neighbourhoods``."""
-    if not categories:
-        return neighbourhoods.withColumn("category", F.lit(None).cast("string")).limit(0)
-    return neighbourhoods.withColumn("category", F.explode(F.array(*[F.lit(c) for c in categories])))
+    The categories are a scalar subquery: one small array, known when the query runs.
+    """
+    categories = rows.select(F.collect_set("category")).scalar()
+    return (neighbourhoods.withColumn("categories", categories)
+            .select(*neighbourhoods.columns, F.explode("categories").alias("category")))
 
 
 def recent_change(trailing: DataFrame, window_days: int = 28) -> DataFrame:
@@ -105,7 +98,7 @@ def recent_change(trailing: DataFrame, window_days: int = 28) -> DataFrame:
     stats = (window_rows.groupBy("category", "neighbourhood")
              .agg(F.sum(F.when(F.col("is_latest"), F.col("volume"))).alias("cur"),
                   F.avg("volume").alias("prev")))
-    grid = category_grid(at_latest.select("neighbourhood").distinct(), category_list(at_latest))
+    grid = category_grid(at_latest.select("neighbourhood").distinct(), at_latest)
     joined = grid.join(stats, ["category", "neighbourhood"], "left")
     prev = F.col("prev")
     return joined.select(

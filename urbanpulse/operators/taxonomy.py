@@ -1,7 +1,7 @@
 """Ordered keyword rules compiled into one CASE expression.
 
 The rule table is configuration: a handful of keyword-to-category rules. It
-is read once on the driver (behind a size check) and compiled into a single
+is read once on the driver and compiled into a single
 ``CASE WHEN lower(t) LIKE ... THEN ...`` chain, which runs inside whole-stage
 codegen on every executor with no join and no Python.
 """
@@ -16,16 +16,10 @@ from urbanpulse.functions.text import is_missing
 # The category given to a missing or unmatched request type.
 OTHER = "Other"
 
-# A rule table larger than this is not configuration; refuse to compile it.
-MAX_RULES = 10_000
 
-
-def collect_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
+def collect_rules(rules: DataFrame) -> list[tuple[str, str]]:
     """(keyword, category) pairs in ascending priority."""
-    rows = (rules.select("priority", "keyword", "category")
-            .orderBy("priority").limit(max_rules + 1).collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"taxonomy has more than {max_rules} rules")
+    rows = rules.select("priority", "keyword", "category").orderBy("priority").collect()
     return [(r["keyword"], r["category"]) for r in rows if r["keyword"] is not None]
 
 

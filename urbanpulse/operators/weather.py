@@ -40,10 +40,9 @@ def chosen_fetches(payloads: DataFrame) -> DataFrame:
 
 def _parse(chosen: DataFrame) -> DataFrame:
     body = F.col("payload")
-    is_object = F.json_object_keys(body).isNotNull()
     hourly = F.from_json(body, HOURLY_SCHEMA).getField("hourly")
     return (chosen
-            .withColumn("is_json", body.isNotNull() & is_object)
+            .withColumn("is_json", F.try_parse_json(body).isNotNull())
             .withColumn("hourly", F.when(F.col("is_json"), hourly)))
 
 

@@ -152,12 +152,16 @@ WITH {FEATURES_CTE},
 pos AS (
   SELECT *, CAST(volume AS DOUBLE) AS y,
     lag(moving_avg_4w) OVER (PARTITION BY category, neighbourhood ORDER BY year, week) AS yhat,
-    row_number() OVER (PARTITION BY category, neighbourhood ORDER BY week_start) - 1 AS position,
-    count(*) OVER (PARTITION BY category, neighbourhood) AS n
+    count(*) OVER (PARTITION BY category, neighbourhood) AS n_rows
   FROM features
 ),
+predicted AS (
+  SELECT *, row_number() OVER (PARTITION BY category, neighbourhood ORDER BY week_start) - 1 AS position,
+    count(*) OVER (PARTITION BY category, neighbourhood) AS n
+  FROM pos WHERE n_rows > 100 AND yhat IS NOT NULL
+),
 f AS (
-  SELECT *, n // 5 AS t FROM pos WHERE n > 100
+  SELECT *, n // 5 AS t FROM predicted
 ),
 tests AS (
   SELECT *, CAST((position - (n - 4 * t)) // t AS INTEGER) AS fold

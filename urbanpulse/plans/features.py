@@ -64,7 +64,7 @@ wx_json AS (
   FROM wx_chosen WHERE is_valid_text
 ),
 wx_parsed AS (
-  SELECT c.year, c.week, c.fetch_id, coalesce(j.is_object, false) AS is_json,
+  SELECT c.year, c.week, c.fetch_id, c.is_valid_text AS is_json,
     CASE WHEN j.is_object AND json_type(j.hourly_json) = 'ARRAY'
       THEN CAST(j.hourly_json AS JSON[]) END AS hourly
   FROM wx_chosen c LEFT JOIN wx_json j USING (year, week)

@@ -111,7 +111,12 @@ def grid_search_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 def training_job(inputs: TrainingInputs, out_dir: str, model_type: str = "additive",
                  strict: bool = False) -> DataFrame:
-    """Tune and refit one model per slice; write the model table keyed by slice."""
+    """Tune and refit one model per slice; write the model table keyed by slice.
+
+    Fails before any fit when a field that the models need is absent or unreadable.
+    """
+    hier.validate_training_schema(
+        inputs.features.withColumn("dayofweek", F.weekday("week_start")), strict=True)
     if strict:
         skipped = inputs.status.filter(F.col("status") == "skipped").count()
         if skipped:
@@ -190,19 +195,18 @@ def evaluation_job(inputs: TrainingInputs, models: DataFrame, out_dir: str,
     spark = inputs.features.sparkSession
     store.write_table(score_with_models(inputs, models), f"{out_dir}/predictions")
     scored = store.read_table(spark, f"{out_dir}/predictions")
-    metrics = slice_metrics(scored)
-    store.write_table(metrics, f"{out_dir}/slice_metrics")
-    metrics = store.read_table(spark, f"{out_dir}/slice_metrics")
-    n_failed = metrics.filter(~F.col("passed")).count()
+    metrics = slice_metrics(scored).persist()  # one row per slice
+    failed = [r["slice_name"] for r in
+              metrics.filter(~F.col("passed")).select(hier.slice_name().alias("slice_name")).collect()]
     naive = ev.naive_baseline(inputs.features).filter(F.col("category").isNull()).first()
     seasonal = ev.seasonal_naive_baseline(inputs.features).filter(F.col("category").isNull()).first()
     log.info("baselines: naive %s, seasonal naive %s",
              naive["naive"] if naive else None, seasonal["seasonal_naive"] if seasonal else None)
-    if n_failed:
-        if fail_on_gate:
-            raise ValueError(f"{n_failed} slices fail the accuracy gate; metrics not published")
-        return metrics
-    metrics.write.mode("errorifexists").json(f"{out_dir}/metrics_json")
+    if failed and fail_on_gate:
+        raise ValueError(f"{len(failed)} slices fail the accuracy gate, metrics not published: "
+                         + ", ".join(sorted(failed)))
+    if not failed:
+        store.write_table(metrics, f"{out_dir}/metrics", fmt="json")
     return metrics
 
 

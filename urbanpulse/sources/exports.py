@@ -21,7 +21,11 @@ from urbanpulse.functions.text import MISSING_TOKENS
 # One field after its separator: a quoted field that ends at the next
 # separator or the line end, else any run of non-separator characters. The
 # line is read with a ';' put in front, so every field has a separator before it.
-FIELD_PATTERN = r';("(?:[^"]|"")*"(?=;|$)|[^;]*)'
+# The quoted part never gives characters back, so long fields need no deep stack.
+FIELD_PATTERN = r';("(?:[^"]++|"")*+"(?=;|\z)|[^;]*)'
+
+# A decimal number as text; a cast alone would also read suffixes such as 49.28d.
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Standard request columns and the header names (cleaned) that mean them,
 # in the order that decides which header wins when two name one column.
@@ -53,7 +57,7 @@ def split_fields(line: Column) -> Column:
 
 def clean_name(name: Column) -> Column:
     """Header name without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
 
 
 def standard_name(clean: Column) -> Column:
@@ -129,7 +133,9 @@ def scan_export_files(lines: DataFrame) -> DataFrame:
     out = {"file_name": F.col("file_name"), "line_no": F.col("line_no")}
     for std in STANDARD_COLUMNS:
         v = F.when(F.col(f"pos_{std}").isNotNull(), field(F.col(f"pos_{std}")))
-        out[std] = v.try_cast("double") if std in ("latitude", "longitude") else v.cast("string")
+        if std in ("latitude", "longitude"):
+            v = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+        out[std] = v
     out["extra"] = F.map_from_entries(F.transform(
         "extra_cols", lambda e: F.struct(e["name"], field(e["idx"]))))
     return joined.select(*[c.alias(n) for n, c in out.items()])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.sources import store
 
-STAMP_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
+STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 DEFAULT_CITY = "harbourton"
 
 
@@ -23,10 +23,14 @@ def run_start() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+def utc_stamp(landed_ts: dt.datetime) -> str:
+    return landed_ts.astimezone(dt.timezone.utc).strftime(STAMP_FORMAT)
+
+
 def tag_snapshot(rows: DataFrame, city: str, landed_ts: dt.datetime) -> DataFrame:
     ts = F.lit(landed_ts).cast("timestamp")
     return rows.select(F.lit(city).alias("city"), ts.alias("landed_ts"),
-                       F.date_format(ts, STAMP_FORMAT).alias("landed_stamp"), "*")
+                       F.lit(utc_stamp(landed_ts)).alias("landed_stamp"), "*")
 
 
 def land_snapshot(rows: DataFrame, target: str, city: str = DEFAULT_CITY,
@@ -35,8 +39,7 @@ def land_snapshot(rows: DataFrame, target: str, city: str = DEFAULT_CITY,
     spark = rows.sparkSession
     landed_ts = landed_ts or run_start()
     tagged = tag_snapshot(rows, city, landed_ts)
-    stamp = landed_ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    partition = f"{target}/city={city}/landed_stamp={stamp}"
+    partition = f"{target}/city={city}/landed_stamp={utc_stamp(landed_ts)}"
     if store.exists(spark, partition):
         raise FileExistsError(f"snapshot {partition} already exists")
     tagged.write.mode("append").partitionBy("city", "landed_stamp").parquet(target)

@@ -10,6 +10,7 @@ earlier version is ever deleted by the library.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -65,6 +66,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of all files under ``path``."""
+    fs, p = filesystem(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     names = list_names(spark, f"{table}/{COMMITTED}")
     return f"{table}/{names[-1]}" if names else None
