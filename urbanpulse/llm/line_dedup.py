@@ -71,8 +71,10 @@ def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
     wanted = written(pairs.select("hash").union(pairs.select("other")).distinct(), "candidate-lines")
     texts = written(lines.select("hash", "line").join(wanted, "hash", "left_semi")
                     .groupBy("hash").agg(F.first("line").alias("line")), "candidate-texts")
-    grams = texts.select("hash", F.array_distinct(F.regexp_extract_all(
-        "line", F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1))).alias("grams"))
+    # Each offset cuts the line into grams side by side; together they are all grams.
+    cuts = [F.regexp_extract_all(F.substring("line", k, 1 << 30), F.lit(f"(?s).{{{GRAM}}}"), F.lit(0))
+            for k in range(1, GRAM + 1)]
+    grams = texts.select("hash", F.array_distinct(F.concat(*cuts)).alias("grams"))
     both = pairs.join(grams, "hash").join(grams.toDF("other", "others"), "other")
     common = F.size(F.array_intersect("grams", "others"))
     similarity = common / (F.size("grams") + F.size("others") - common)
