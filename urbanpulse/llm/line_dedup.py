@@ -31,7 +31,7 @@ SKETCH = 4
 
 def line_sketch(line: Column) -> Column:
     """The smallest distinct hashes of the shingles that start at the words of a line."""
-    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))\\S++\\s*+"), F.lit(1))
+    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))[^ ]*+ ?+"), F.lit(1))
     hashes = F.transform(shingles, lambda s: F.xxhash64(s))
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
 
@@ -58,6 +58,22 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("hash", F.xxhash64("line")))
 
 
+def similarity(a: str, b: str) -> Column:
+    """Jaccard similarity of the character n-grams of two lines; 0 where neither has any.
+
+    The grams are made row by row, after the joins, so that only lines are shuffled.
+    """
+    def grams(line: str) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+
+    def jaccard(pair: Column) -> Column:
+        both, either = F.array_intersect(pair["a"], pair["b"]), F.array_union(pair["a"], pair["b"])
+        return F.coalesce(F.try_divide(F.size(both), F.size(either)), F.lit(0.0))
+
+    # Through a lambda the grams are made once, though both set operations read them.
+    return F.get(F.transform(F.array(F.struct(grams(a).alias("a"), grams(b).alias("b"))), jaccard), F.lit(0))
+
+
 def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
     """Links between hashes of lines whose similarity is verified.
 
@@ -71,14 +87,8 @@ def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
     wanted = written(pairs.select("hash").union(pairs.select("other")).distinct(), "candidate-lines")
     texts = written(lines.select("hash", "line").join(wanted, "hash", "left_semi")
                     .groupBy("hash").agg(F.first("line").alias("line")), "candidate-texts")
-    # Each offset cuts the line into grams side by side; together they are all grams.
-    cuts = [F.regexp_extract_all(F.substring("line", k, 1 << 30), F.lit(f"(?s).{{{GRAM}}}"), F.lit(0))
-            for k in range(1, GRAM + 1)]
-    grams = texts.select("hash", F.array_distinct(F.concat(*cuts)).alias("grams"))
-    both = pairs.join(grams, "hash").join(grams.toDF("other", "others"), "other")
-    common = F.size(F.array_intersect("grams", "others"))
-    similarity = common / (F.size("grams") + F.size("others") - common)
-    return both.filter(similarity >= MIN_SIMILARITY).select("hash", "other")
+    both = pairs.join(texts, "hash").join(texts.toDF("other", "other_line"), "other")
+    return both.filter(similarity("line", "other_line") >= MIN_SIMILARITY).select("hash", "other")
 
 
 def lines_to_remove(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
