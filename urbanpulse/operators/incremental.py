@@ -148,10 +148,12 @@ class IncrementalVolumes:
         """Merge every export not yet merged, in landing order; returns the stored table."""
         done = self.last_merged()
         micros = F.unix_micros("snapshot_ts")
-        pending = requests if done is None else requests.filter(micros > F.lit(done))
+        pending = requests if done is None else requests.filter(F.col("snapshot_ts") > F.timestamp_micros(F.lit(done)))
         # The export times: one value per landed export, a small list.
         snaps = [r[0] for r in pending.select(micros.alias("t")).distinct().orderBy("t").collect()]
         for i in range(0, len(snaps), exports_per_merge):
             group = snaps[i:i + exports_per_merge]
-            self.merge(pending.filter(micros.isin(group)))
+            # Plain comparisons with the column reach the scan, which skips the other exports.
+            self.merge(pending.filter(F.col("snapshot_ts").between(
+                F.timestamp_micros(F.lit(group[0])), F.timestamp_micros(F.lit(group[-1])))))
         return self.table()

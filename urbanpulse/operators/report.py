@@ -86,31 +86,37 @@ def category_grid(neighbourhoods: DataFrame, rows: DataFrame) -> DataFrame:
             .select(*neighbourhoods.columns, F.explode("categories").alias("category")))
 
 
+def observed_change(trailing: DataFrame, window_days: int = 28) -> DataFrame:
+    """Latest volume against the mean of the trailing weeks, per pair with any volume.
+
+    ``prev`` includes the latest week itself; ``cur`` is 0 for pairs absent from it.
+    """
+    last = trailing.select(F.max("week_start")).scalar()
+    current = F.coalesce(F.sum(F.when(F.col("is_latest"), F.col("volume"))), F.lit(0)).cast("long")
+    stats = (trailing.filter((F.col("week_start") >= F.date_sub(last, window_days))
+                             & F.col("category").isNotNull() & F.col("neighbourhood").isNotNull())
+             .groupBy("category", "neighbourhood")
+             .agg(current.alias("cur"), F.avg("volume").alias("prev")))
+    return stats.withColumn("delta", F.when(F.col("prev") > 0, (F.col("cur") - F.col("prev")) / F.col("prev") * 100))
+
+
 def recent_change(trailing: DataFrame, window_days: int = 28) -> DataFrame:
-    """Latest volume against the mean of the trailing weeks, per grid pair at L.
+    """``observed_change`` for every pair of a category and a neighbourhood of the latest week.
 
-    The grid is every category and every neighbourhood that occur in the
-    latest week L. ``prev`` includes the latest week itself.
+    Pairs without volume in the trailing weeks have a ``cur`` of 0 and no mean.
     """
     at_latest = trailing.filter("is_latest")
-    last = trailing.select(F.max("week_start")).scalar()
-    window_rows = trailing.filter(F.col("week_start") >= F.date_sub(last, window_days))
-    stats = (window_rows.groupBy("category", "neighbourhood")
-             .agg(F.sum(F.when(F.col("is_latest"), F.col("volume"))).alias("cur"),
-                  F.avg("volume").alias("prev")))
     grid = category_grid(at_latest.select("neighbourhood").distinct(), at_latest)
-    joined = grid.join(stats, ["category", "neighbourhood"], "left")
-    prev = F.col("prev")
-    return joined.select(
-        "category", "neighbourhood",
-        F.coalesce(F.col("cur"), F.lit(0)).cast("long").alias("cur"),
-        prev.alias("prev"),
-        F.when(prev > 0, (F.coalesce(F.col("cur"), F.lit(0)) - prev) / prev * 100).alias("delta"),
-    )
+    return (grid.join(observed_change(trailing, window_days), ["category", "neighbourhood"], "left")
+            .select("category", "neighbourhood", F.coalesce("cur", F.lit(0)).cast("long").alias("cur"),
+                    "prev", "delta"))
 
 
 def change_alerts(recent: DataFrame, min_change: float = 20, min_cur: int = 10) -> DataFrame:
-    """Pairs whose latest week moved more than min_change % with more than min_cur requests."""
+    """Pairs whose latest week moved more than min_change % with more than min_cur requests.
+
+    An alert needs requests in the latest week, so ``observed_change`` suffices as input.
+    """
     d = F.col("delta")
     return (recent.filter(d.isNotNull() & ~F.isnan(d) & (F.abs(d) > min_change)
                           & (F.col("cur") > min_cur))

@@ -229,32 +229,29 @@ def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
     """Score with the trained models, reload the stored table in a new read, score again, compare."""
     inputs = _inputs(spark, root)
     out_dir = new_run_dir(spark, "reload")
-    trained = fc.tune_additive(inputs.stats)
-    models = fc.model_table(inputs.status, trained, "additive")
-    first = score_with_models(inputs, models)
+    models = fc.model_table(inputs.status, fc.tune_additive(inputs.stats), "additive").persist()
     store.write_table(models, f"{out_dir}/models")
     reloaded = store.read_table(spark, f"{out_dir}/models")
-    second = score_with_models(inputs, reloaded)
-    keys = [*SLICE_KEYS, "ds", "y"]
-    a = first.groupBy(*keys).agg(F.collect_list(F.struct("yhat", "lower", "upper")).alias("a"))
-    b = second.groupBy(*keys).agg(F.collect_list(F.struct("yhat", "lower", "upper")).alias("b"))
-    paired = fc.null_safe_join(a, b, extra=["ds", "y"])
-    diff = F.aggregate(F.arrays_zip(F.array_sort("a").alias("x"), F.array_sort("b").alias("z")),
-                       F.lit(0.0), lambda acc, p: F.greatest(
-                           acc, F.abs(p["x"]["yhat"] - p["z"]["yhat"]),
-                           F.abs(p["x"]["lower"] - p["z"]["lower"]),
-                           F.abs(p["x"]["upper"] - p["z"]["upper"])))
-    per_slice = paired.groupBy(*SLICE_KEYS).agg(
-        F.sum(F.size("a")).alias("n_scored"), F.max(diff).alias("max_abs_diff"))
+    outputs = ["yhat", "lower", "upper"]
+
+    def scored(rows: DataFrame, by: DataFrame) -> DataFrame:
+        return fc.score_additive(rows, by.filter(F.col("status") == "trained").select(*SLICE_KEYS, *fc.MODEL_COLUMNS))
+
+    rows = inputs.series()
+    first = scored(rows, models).select(*rows.columns, *[F.col(c).alias(f"first_{c}") for c in outputs])
+    differences = [F.abs(F.col(c) - F.col(f"first_{c}")) for c in outputs]
+    per_slice = scored(first, reloaded).groupBy(*SLICE_KEYS).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.max(F.greatest(*differences)).alias("max_abs_diff"))
     return per_slice.withColumn("identical", F.col("max_abs_diff") == 0.0)
 
 
 # --- backtests ---------------------------------------------------------------------
 
-def backtest_scores(inputs: TrainingInputs) -> DataFrame:
-    """Test rows of every fold of every trained slice, scored by that fold's refit."""
-    fold_models = fc.fold_models_additive(inputs.stats)
-    positions = inputs.stats.select(*SLICE_KEYS, "week_start", "position", "n_weeks")
+def backtest_scores(inputs: TrainingInputs, level: str | None = None) -> DataFrame:
+    """Test rows of every fold of every trained slice, or those of one level, scored by that fold's refit."""
+    stats = inputs.stats if level is None else inputs.stats.filter(F.col("level") == level)
+    fold_models = fc.fold_models_additive(stats)
+    positions = stats.select(*SLICE_KEYS, "week_start", "position", "n_weeks")
     rows = fc.null_safe_join(inputs.series().withColumnRenamed("ds", "week_start"), positions,
                              extra=["week_start"])
     tests = (rows.withColumn("fold", fc.fold_of(F.col("position"), F.col("n_weeks")))
@@ -275,8 +272,7 @@ def _score_folds(tests: DataFrame, fold_models: DataFrame) -> DataFrame:
 def backtest_global_model(spark: SparkSession, root: str) -> DataFrame:
     """Four expanding folds of the city-wide slice: per-fold errors and their mean."""
     inputs = _inputs(spark, root)
-    scored = backtest_scores(inputs).filter(F.col("level") == "global")
-    per_fold = fc.fold_errors(scored, ["fold"])
+    per_fold = fc.fold_errors(backtest_scores(inputs, "global"), ["fold"])
     mean = fc.mean_over_folds(per_fold, []).withColumn("fold", F.lit(None).cast("int"))
     return per_fold.unionByName(mean.select(*per_fold.columns))
 

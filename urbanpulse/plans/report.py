@@ -95,7 +95,8 @@ SELECT * FROM recent"""
 
 def change_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose latest week moved more than 20% with more than ten requests."""
-    return rep.change_alerts(recent_change(spark, root))
+    return rep.change_alerts(rep.observed_change(
+        rep.trailing_period_rows(features_from_tables(spark, root))))
 
 
 ALERTS_CTE = f"""{RECENT_CTE},
@@ -137,7 +138,7 @@ def report_job(features: DataFrame, out_dir: str) -> DataFrame:
     top = store.read_table(features.sparkSession, f"{out_dir}/top_neighbourhoods")
     heat = rep.heat_points(top)
     store.write_table(heat, f"{out_dir}/heat_points")
-    messages = rep.alert_messages(rep.change_alerts(rep.recent_change(
+    messages = rep.alert_messages(rep.change_alerts(rep.observed_change(
         rep.trailing_period_rows(features))))
     store.write_table(messages, f"{out_dir}/alerts")
     spark = features.sparkSession

@@ -154,7 +154,7 @@ def stream_weekly_volumes(stream: DataFrame, folder: str, rules: list[tuple[str,
 
 def alerts_from_weekly(weekly: DataFrame, payloads: DataFrame) -> DataFrame:
     features = chain.features_from_weekly(weekly, weekly_weather(payloads))
-    return rep.change_alerts(rep.recent_change(rep.trailing_period_rows(features)))
+    return rep.change_alerts(rep.observed_change(rep.trailing_period_rows(features)))
 
 
 def stream_change_alerts(stream: DataFrame, folder: str, rules: list[tuple[str, str]],
