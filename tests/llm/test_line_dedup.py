@@ -31,6 +31,19 @@ def test_near_copies_go_and_others_stay(spark):
     assert all(got[k] == expected[k] for k in range(60))
 
 
+def test_all_lines_of_a_band_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(ld, "MAX_CELL", 4)  # so that this band is dealt into several cells
+    draw = random.Random(8)
+    lines = []
+    for _ in range(12):
+        line = sentence(draw, 30)
+        lines += [line, line + "xy"]
+    rows = [(k, line, [1, 2]) for k, line in enumerate(lines)]
+    sketched = spark.createDataFrame(rows, "hash long, line string, sketch array<long>")
+    links = ld.similar_lines(sketched.select("hash", "line"), sketched.select("hash", "sketch")).collect()
+    assert {(r.other, r.hash) for r in links} == {(k, k + 1) for k in range(0, 24, 2)}
+
+
 def test_exact_lines_keep_their_first_place(spark):
     rows = [(2, "same line\nb\nb", "x"), (1, "a\nsame line", "y"), (3, None, "z"), (4, "", None), (5, " \n \n", "w"),
             (None, "a", "v"), (6, "same line", "u"), (7, "q\rq\nq", "t")]

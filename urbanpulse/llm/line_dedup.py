@@ -2,7 +2,7 @@
 
 Each line gets a MinHash sketch: the smallest hashes of its character shingles,
 which start at the beginnings of words. Lines that share two of them under the
-same band become candidates, each with one line of the band rather than with all.
+same band become candidates, unless they are connected already.
 Candidates are verified with the exact Jaccard similarity of their character
 5-grams. Connected components join what is similar, and the first line of each
 component stays: that of the smallest document key, then the highest up.
@@ -27,6 +27,10 @@ GRAM = 5
 SHINGLE = 12
 #: Smallest hashes in a sketch; each pair of them is a band.
 SKETCH = 4
+#: Words of 64 bits that hold the parities of a line's grams.
+PARITIES = 8
+#: Lines of a crowded band in one part; a cell holds two parts.
+MAX_CELL = 256
 
 
 def line_sketch(line: Column) -> Column:
@@ -58,14 +62,16 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("hash", F.xxhash64("line")))
 
 
+def grams(line: str | Column) -> Column:
+    """The character n-grams of a line, one per position."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+
+
 def similarity(a: str, b: str) -> Column:
     """Jaccard similarity of the character n-grams of two lines; 0 where neither has any.
 
     The grams are made row by row, after the joins, so that only lines are shuffled.
     """
-    def grams(line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
-
     def jaccard(pair: Column) -> Column:
         both, either = F.array_intersect(pair["a"], pair["b"]), F.array_union(pair["a"], pair["b"])
         return F.coalesce(F.try_divide(F.size(both), F.size(either)), F.lit(0.0))
@@ -74,21 +80,73 @@ def similarity(a: str, b: str) -> Column:
     return F.get(F.transform(F.array(F.struct(grams(a).alias("a"), grams(b).alias("b"))), jaccard), F.lit(0))
 
 
+def gram_profiles(texts: DataFrame) -> DataFrame:
+    """``hash``, the number ``n`` of distinct grams and their parities ``p0``, ``p1``, ...
+
+    Every gram flips one bit of the parities. So two lines differ in at least as
+    many grams as their parities differ in bits.
+    """
+    flips = texts.select("hash", F.explode(F.array_distinct(grams("line"))).alias("gram")).select(
+        "hash", F.xxhash64("gram").alias("g"))
+    word, bit = F.expr(f"pmod(shiftright(g, 6), {PARITIES})"), F.expr("shiftleft(1L, cast(g & 63 AS int))")
+    return flips.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[
+        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"p{k}") for k in range(PARITIES)])
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """False only for pairs of profiles whose lines can't reach the similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.p{k}").bitwiseXOR(F.col(f"{b}.p{k}"))) for k in range(PARITIES)), F.lit(0))
+    # Of the n + m grams of two lines, (1 - s) / (1 + s) are in one line only at similarity s.
+    slack = 1e-9
+    return ((F.least(n, m) >= (MIN_SIMILARITY - slack) * F.greatest(n, m))
+            & (apart <= (n + m) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + slack)))
+
+
 def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Links between hashes of lines whose similarity is verified.
+    """Links that connect all lines of a band whose similarity is verified, by their hashes.
 
+    First each line is compared with the smallest hash of its band. That connects
+    most of a large group of near copies, and lines connected already need no
+    further comparison. All others of a band are compared with each other, those of
+    a crowded band in cells of bounded size that together hold every pair.
     ``sketched`` has the ``hash`` and the ``sketch`` of lines; copies do no harm.
     """
-    bands = sketched.select("hash", F.explode(band_keys("sketch")).alias("band"))
-    shared = written(bands.groupBy("band").agg(F.min("hash").alias("other"), F.max("hash").alias("last"))
-                     .filter("other < last").drop("last"), "shared-bands")
-    pairs = written(bands.join(shared, "band").filter("hash > other").select("hash", "other").distinct(),
-                    "line-candidates")
-    wanted = written(pairs.select("hash").union(pairs.select("other")).distinct(), "candidate-lines")
-    texts = written(lines.select("hash", "line").join(wanted, "hash", "left_semi")
+    bands = sketched.select("hash", F.explode(band_keys("sketch")).alias("band")).distinct()
+    shared = written(bands.groupBy("band").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("size"))
+                     .filter("size > 1"), "shared-bands")
+    members = written(bands.join(shared, "band"), "band-members")
+    texts = written(lines.select("hash", "line").join(members.select("hash").distinct(), "hash", "left_semi")
                     .groupBy("hash").agg(F.first("line").alias("line")), "candidate-texts")
-    both = pairs.join(texts, "hash").join(texts.toDF("other", "other_line"), "other")
-    return both.filter(similarity("line", "other_line") >= MIN_SIMILARITY).select("hash", "other")
+    profiles = written(gram_profiles(texts), "gram-profiles")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts, "hash").join(texts.toDF("other", "other_line"), "other")
+        return written(both.filter(similarity("line", "other_line") >= MIN_SIMILARITY).select("hash", "other"),
+                       "similar-lines")
+
+    to_first = members.filter("hash > first").select("hash", F.col("first").alias("other")).distinct()
+    to_first = to_first.join(profiles.alias("a"), "hash").join(
+        profiles.withColumnRenamed("hash", "other").alias("b"), "other").filter(may_be_similar("a", "b"))
+    links = verified(to_first.select("hash", "other"))
+
+    groups = connected_components(links).withColumnRenamed("node", "hash")
+    parts = F.ceil(F.col("size") / MAX_CELL).cast("int")
+    # A band whose lines are all connected by now has nothing left to compare.
+    grouped = members.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    open_bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low < high").select("band")
+    cells = grouped.join(open_bands, "band", "left_semi").select(
+        "hash", "component", "band", F.pmod("hash", parts).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other_part"))
+    cells = written(cells.select("hash", "component", F.xxhash64(
+        "band", F.least("part", "other_part"), F.greatest("part", "other_part")).alias("cell"))
+        .join(profiles, "hash"), "line-cells")
+    a, b = cells.alias("a"), cells.alias("b")
+    rest = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.hash") > F.col("b.hash"))
+                  & (F.col("a.component") != F.col("b.component")) & may_be_similar("a", "b"))
+    pairs = written(rest.select("a.hash", F.col("b.hash").alias("other")).distinct(), "line-candidates")
+    return links.union(verified(pairs))
 
 
 def lines_to_remove(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
