@@ -23,7 +23,7 @@ def test_near_copies_go_and_others_stay(spark):
         words = line.split()
         words[draw.randrange(40)] += "xy"  # far above the similarity limit
         other = sentence(draw, 40)
-        rows += [(k, f"{line}\nunique {k}\n"), (1000 + k, f"{other}\n\n{' '.join(words)}")]
+        rows += [(k, f"{line}\n{k:04} unique\n"), (1000 + k, f"{other}\n\n{' '.join(words)}")]
         expected |= {k: rows[-2][1], 1000 + k: f"{other}\n"}
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in ld.without_repeated_lines(documents).collect()}
@@ -39,11 +39,31 @@ def test_all_lines_of_a_band_are_compared(spark, monkeypatch):
         line = sentence(draw, 30)
         lines += [line, line + "xy"]
     rows = [(k, line, [1, 2]) for k, line in enumerate(lines)]
-    sketched = spark.createDataFrame(rows, "hash long, line string, sketch array<long>")
-    links = ld.similar_lines(sketched.select("hash", "line"), sketched.select("hash", "sketch")).collect()
+    keyed = spark.createDataFrame(rows, "hash long, line string, keys array<long>")
+    links = ld.similar_lines(keyed.select("hash", "line"), keyed.select("hash", "keys")).collect()
     assert {(r.other, r.hash) for r in links} == {(k, k + 1) for k in range(0, 24, 2)}
 
 
+def test_short_and_unspaced_lines_match_brute_force(spark):
+    draw = random.Random(9)
+    lines = ["Read more here", "Read more here.", "-" * 80, "-" * 81, "abcd", "abcde"]
+    for _ in range(60):
+        short = sentence(draw, 5)[:draw.randint(5, 30)]
+        unspaced = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(draw.choice((12, 25, 200))))
+        lines += [short, short + "!", unspaced, unspaced + "。", "「" + unspaced]
+    lines = sorted(set(lines))
+    group = list(range(len(lines)))  # by the first line that links of similar lines reach
+    sets = [grams(line) for line in lines]
+    for b in range(len(lines)):
+        for a in range(b):
+            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in ld.without_repeated_lines(documents).collect() if r.text}
+    assert kept == set(group)
+
+
 def test_exact_lines_keep_their_first_place(spark):
     rows = [(2, "same line\nb\nb", "x"), (1, "a\nsame line", "y"), (3, None, "z"), (4, "", None), (5, " \n \n", "w"),
             (None, "a", "v"), (6, "same line", "u"), (7, "q\rq\nq", "t")]

@@ -1,8 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Each line gets a MinHash sketch: the smallest hashes of its character shingles,
-which start at the beginnings of words. Lines that share two of them under the
-same band become candidates, unless they are connected already.
+taken at every position, so that scripts without spaces are covered too. Lines
+that share two of them become candidates, unless they are connected already.
+Short lines have too few shingles for that and are found by single n-grams.
 Candidates are verified with the exact Jaccard similarity of their character
 5-grams. Connected components join what is similar, and the first line of each
 component stays: that of the smallest document key, then the highest up.
@@ -13,6 +14,7 @@ Equal lines share a hash, so only distinct lines are compared.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,27 +29,49 @@ GRAM = 5
 SHINGLE = 12
 #: Smallest hashes in a sketch; each pair of them is a band.
 SKETCH = 4
+#: Up to so many distinct shingles, a line is also found by its n-grams.
+FEW_SHINGLES = 32
 #: Words of 64 bits that hold the parities of a line's grams.
 PARITIES = 8
 #: Lines of a crowded band in one part; a cell holds two parts.
 MAX_CELL = 256
 
 
-def line_sketch(line: Column) -> Column:
-    """The smallest distinct hashes of the shingles that start at the words of a line."""
-    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))[^ ]*+ ?+"), F.lit(1))
-    hashes = F.transform(shingles, lambda s: F.xxhash64(s))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+def grams(line: str | Column, size: int = GRAM) -> Column:
+    """The character n-grams of a line, one per position."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; through a lambda the value is made once, however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def band_keys(sketch: str) -> Column:
-    """A key for each pair among the hashes of a sketch.
+def line_keys(line: str) -> Column:
+    """The bands of a line: one per pair of the smallest hashes of its shingles.
 
-    Lines with fewer than two shingles have no band; they match exact copies only.
+    A line with few shingles also has a band for each of its smallest gram hashes,
+    one more than the grams it can lack in a similar line. So two such lines that
+    are similar always share a band.
     """
-    pairs = [F.when(F.size(sketch) > b, F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b))))
-             for a, b in itertools.combinations(range(SKETCH), 2)]
-    return F.array_compact(F.array(*pairs))
+    def hashes(size: int) -> Column:
+        return F.array_distinct(F.transform(grams(line, size), lambda g: F.xxhash64(g)))
+
+    def pairs(sketch: Column) -> Column:
+        return F.array_compact(F.array(*[
+            F.when(F.size(sketch) > b, F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b))))
+            for a, b in itertools.combinations(range(SKETCH), 2)]))
+
+    def prefix(own: Column) -> Column:
+        can_lack = F.floor(F.size(own) * (1 - MIN_SIMILARITY) + 1e-9).cast("int")
+        return F.slice(F.sort_array(own), 1, can_lack + 1)
+
+    def keys(shingles: Column) -> Column:
+        banded = once(F.slice(F.sort_array(shingles), 1, SKETCH), pairs)
+        return F.when(F.size(shingles) > FEW_SHINGLES, banded).otherwise(
+            F.concat(banded, once(hashes(GRAM), prefix)))
+
+    return once(hashes(SHINGLE), keys)
 
 
 def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -62,11 +86,6 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("hash", F.xxhash64("line")))
 
 
-def grams(line: str | Column) -> Column:
-    """The character n-grams of a line, one per position."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
-
-
 def similarity(a: str, b: str) -> Column:
     """Jaccard similarity of the character n-grams of two lines; 0 where neither has any.
 
@@ -76,8 +95,7 @@ def similarity(a: str, b: str) -> Column:
         both, either = F.array_intersect(pair["a"], pair["b"]), F.array_union(pair["a"], pair["b"])
         return F.coalesce(F.try_divide(F.size(both), F.size(either)), F.lit(0.0))
 
-    # Through a lambda the grams are made once, though both set operations read them.
-    return F.get(F.transform(F.array(F.struct(grams(a).alias("a"), grams(b).alias("b"))), jaccard), F.lit(0))
+    return once(F.struct(grams(a).alias("a"), grams(b).alias("b")), jaccard)
 
 
 def gram_profiles(texts: DataFrame) -> DataFrame:
@@ -103,16 +121,16 @@ def may_be_similar(a: str, b: str) -> Column:
             & (apart <= (n + m) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + slack)))
 
 
-def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """Links that connect all lines of a band whose similarity is verified, by their hashes.
 
     First each line is compared with the smallest hash of its band. That connects
     most of a large group of near copies, and lines connected already need no
     further comparison. All others of a band are compared with each other, those of
     a crowded band in cells of bounded size that together hold every pair.
-    ``sketched`` has the ``hash`` and the ``sketch`` of lines; copies do no harm.
+    ``keyed`` has the ``hash`` and the band ``keys`` of lines; copies do no harm.
     """
-    bands = sketched.select("hash", F.explode(band_keys("sketch")).alias("band")).distinct()
+    bands = keyed.select("hash", F.explode("keys").alias("band")).distinct()
     shared = written(bands.groupBy("band").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("size"))
                      .filter("size > 1"), "shared-bands")
     members = written(bands.join(shared, "band"), "band-members")
@@ -152,10 +170,10 @@ def similar_lines(lines: DataFrame, sketched: DataFrame) -> DataFrame:
 def lines_to_remove(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and the ``positions`` of its lines that repeat a line kept elsewhere."""
     lines = document_lines(documents, key, text)
-    places = written(lines.select("doc", "position", "hash", line_sketch(F.col("line")).alias("sketch")), "lines")
+    places = written(lines.select("doc", "position", "hash", line_keys("line").alias("keys")), "lines")
     firsts = written(places.groupBy("hash").agg(F.min(F.struct("doc", "position")).alias("first"),
                                                 F.count(F.lit(1)).alias("n")), "distinct-lines")
-    linked = connected_components(similar_lines(lines, places.select("hash", "sketch")))
+    linked = connected_components(similar_lines(lines, places.select("hash", "keys")))
     groups = linked.select(F.col("node").alias("hash"), "component").union(
         linked.select("component", "component").distinct())
     in_groups = firsts.select("hash", "first", "n").join(groups, "hash", "left").select(
