@@ -219,6 +219,15 @@ def test_approx_top_neighbourhoods_within_bounds(spark, sf001):
             assert name in returned
 
 
+def test_approx_top_k_counts_late_keys_exactly(spark):
+    from urbanpulse.operators.sketches import approx_top_k
+
+    rows = [(f"light{i}", 10.0) for i in range(20_000)] + [(f"late{i}", 1000.0 + i) for i in range(10)]
+    df = spark.createDataFrame(rows, "key string, w double").coalesce(1)
+    got = {r.key: r.approx_count for r in approx_top_k(df, "key", "w", k=10).collect()}
+    assert got == {f"late{i}": 1000.0 + i for i in range(10)}
+
+
 def test_approx_top_k_with_tiny_capacity_keeps_heavy_hitters(spark):
     from urbanpulse.operators.sketches import approx_top_k
     # Made-up counts: three heavy keys among many light ones, over several partitions.

@@ -5,18 +5,21 @@ Abbadi, "Efficient computation of frequent and top-k elements in data
 streams", 2005). A key's counter over-estimates its weight by at most the
 smallest counter value at the time it was admitted; when a partition holds
 no more distinct keys than counters, its summary is exact. Partition
-summaries are merged by a distributed ``groupBy``, so no task ever holds more
-than ``capacity`` counters per partition, and the top k come from a
-``TakeOrderedAndProject`` over the merged counters.
+summaries only name candidates, whose weights are then summed exactly. A key
+above ``1 / capacity`` of the total weight is above that share in at least one
+partition, so it is always a candidate.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 4096
+#: Largest weight of a key left out, as a share of a k-th of the total.
+MAX_ERROR = 0.01
 
 
 def _space_saving(batches, key: str, weight: str, capacity: int):
@@ -45,12 +48,19 @@ def _space_saving(batches, key: str, weight: str, capacity: int):
 
 
 def approx_top_k(df: DataFrame, key: str, weight: str, k: int = 10,
-                 capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Top ``k`` keys by summed ``weight`` with approximate counts; rank 0-based."""
+                 capacity: int | None = None) -> DataFrame:
+    """Top ``k`` keys by summed ``weight``; rank 0-based.
+
+    The counts are exact. Only keys of at most ``1 / capacity`` of the total weight
+    can be left out; by default that is ``MAX_ERROR`` of a k-th of the total.
+    """
+    capacity = capacity or math.ceil(k / MAX_ERROR)
     schema = f"{key} string, estimate double, error double"
     rows = df.select(F.col(key).cast("string").alias(key), F.col(weight).cast("double").alias(weight))
     summaries = rows.mapInPandas(lambda it: _space_saving(it, key, weight, capacity), schema)
-    merged = summaries.groupBy(key).agg(F.sum("estimate").alias("approx_count"))
+    candidates = summaries.select(F.col(key).alias("_candidate")).distinct()
+    merged = (rows.join(candidates, F.col(key).eqNullSafe(F.col("_candidate")), "left_semi")
+              .groupBy(key).agg(F.sum(weight).alias("approx_count")))
     order = [F.col("approx_count").desc(), F.col(key).asc()]
     top = merged.orderBy(*order).limit(k)
     # ``top`` has at most k rows.
