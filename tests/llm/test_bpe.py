@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from urbanpulse.llm import bpe
@@ -59,7 +59,12 @@ def test_odd_rows(spark):
     assert bpe.encode_documents(rows.limit(0), bpe.tokenizer_file()).count() == 0
 
 
-def test_invalid_bytes_become_replacement_characters(spark, vocabulary):
+def test_invalid_bytes_become_replacement_characters(vocabulary):
     lone = int(vocabulary.of_byte[0xFF]).to_bytes(4, "little")
-    row = spark.createDataFrame([(bytearray(lone),)], "ids binary")
-    assert row.select(bpe.token_decoder(spark, vocabulary)(F.col("ids"))).first()[0] == "\ufffd"
+    assert bpe.decode(lone, pa.array(vocabulary.pieces, pa.binary())) == "\ufffd"
+
+
+def test_words_are_forgotten_and_learnt_again(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED", 5)
+    monkeypatch.setattr(bpe, "PORTION_CHARS", 20)
+    assert list(bpe.Encoder(vocabulary).encode(TEXTS * 2)) == library_ids(TEXTS * 2)

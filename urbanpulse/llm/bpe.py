@@ -32,9 +32,9 @@ SPLIT = regex.compile(
 
 SPACE_BEFORE_SPACE = regex.compile(r" (?:\s|\Z)")
 
-#: Encoded words that a Python worker remembers at most; then it starts anew.
-MAX_REMEMBERED = 1_000_000
-#: Texts are encoded in portions of about so many characters.
+#: Encoded words and pieces that a Python worker remembers at most; then it starts anew.
+MAX_REMEMBERED = 500_000
+#: New words are gathered from about so many characters, then encoded together.
 PORTION_CHARS = 16_000_000
 
 
@@ -92,9 +92,10 @@ class Encoder:
     So most texts can be looked up piece by piece between spaces.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, added_tokens: bool = True):
+        """Without ``added_tokens``, their strings in a text are ordinary text."""
         self.vocabulary = vocabulary
-        self.added = {t: n.to_bytes(4, "little") for t, n in vocabulary.added.items()}
+        self.added = {t: n.to_bytes(4, "little") for t, n in vocabulary.added.items()} if added_tokens else {}
         self.known: dict[str, bytes] = dict(self.added)  # by word
         self.pieces: dict[str, bytes] = {}  # by text between two spaces, with the first one
         self.marks = regex.compile("(" + "|".join(
@@ -111,18 +112,35 @@ class Encoder:
         yield from self._encode_portion(portion)
 
     def _encode_portion(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) + len(self.pieces) > MAX_REMEMBERED:
+        self.learn(texts)
+        for text in texts:
+            first, pieces = self._split(text)
+            yield (b"".join(map(self.known.__getitem__, first))
+                   + b"".join(map(self.pieces.__getitem__, pieces)))
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode all new words of the texts at once.
+
+        The words of only one text are held at a time, so texts are split again when they are encoded.
+        """
+        first, new = self._new_words(texts)
+        if (first or new) and len(self.known) + len(self.pieces) > MAX_REMEMBERED:
             self.known, self.pieces = dict(self.added), {}
-        split = [self._split(text) for text in texts]
-        new = set().union(*[pieces for _, pieces in split]) - self.pieces.keys()
+            first, new = self._new_words(texts)
         words = {piece: SPLIT.findall(" " + piece) for piece in new}
-        unknown = set().union(*words.values(), *[first for first, _ in split])
-        self.known |= encode_words(list(unknown - self.known.keys()), self.vocabulary)
-        word_ids = self.known.__getitem__
+        unknown = first.union(*words.values()) - self.known.keys()
+        self.known |= encode_words(list(unknown), self.vocabulary)
         for piece, own in words.items():
-            self.pieces[piece] = b"".join(map(word_ids, own))
-        for first, pieces in split:
-            yield b"".join(map(word_ids, first)) + b"".join(map(self.pieces.__getitem__, pieces))
+            self.pieces[piece] = b"".join(map(self.known.__getitem__, own))
+
+    def _new_words(self, texts: list[str]) -> tuple[set[str], set[str]]:
+        """First words and pieces that are not remembered."""
+        words, new = set(), set()
+        for text in texts:
+            first, pieces = self._split(text)
+            words |= set(first).difference(self.known)
+            new |= set(pieces).difference(self.pieces)
+        return words, new
 
     def _split(self, text: str) -> tuple[list[str], list[str]]:
         """The first words of a text, and the pieces behind them."""
@@ -200,48 +218,37 @@ def _every_other_in_runs(at: np.ndarray, following: np.ndarray) -> np.ndarray:
     return at[(number - np.maximum.accumulate(np.where(begins, number, 0))) % 2 == 0]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def token_encoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function from texts to packed token ids; a null text gives no ids.
-
-    The vocabulary, whose size is fixed, goes to the workers as a broadcast.
-    """
-    shared, key = spark.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
+def decode(ids: bytes, pieces: pa.Array) -> str:
+    """The text of packed token ids; bytes that are not valid UTF-8 become replacement characters."""
+    if not ids:
+        return ""
+    taken = pieces.take(pa.Array.from_buffers(pa.uint32(), len(ids) // 4, [None, pa.py_buffer(ids)]))
+    return taken.buffers()[2].to_pybytes().decode("utf-8", errors="replace")
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = Encoder(shared.value)
-        for texts in batches:
-            yield pd.Series(list(_encoders[key].encode(texts)), dtype=object)
 
-    return encode
+_codecs: dict[str, tuple[Encoder, pa.Array]] = {}
 
 
-def token_decoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function from packed token ids to texts.
+def token_codec(spark: SparkSession, vocabulary: Vocabulary):
+    """A column function from texts to their packed ``token_ids`` and the text ``decoded`` from them.
 
-    Bytes that are not valid UTF-8 become replacement characters.
+    A null text gives no ids. The vocabulary, whose size is fixed, goes to the
+    workers as a broadcast. One worker does both ways, so a task holds it once.
     """
-    shared = spark.sparkContext.broadcast(vocabulary.pieces)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = pa.array(shared.value, pa.binary())
-        for packed in batches:
-            yield pd.Series([_join(pieces, ids) for ids in packed], dtype=object)
-
-    return decode
+    shared, key = spark.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
 
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        if key not in _codecs:
+            _codecs.clear()
+            _codecs[key] = Encoder(shared.value), pa.array(shared.value.pieces, pa.binary())
+        encoder, pieces = _codecs[key]
+        for texts in batches:
+            packed = list(encoder.encode(texts))
+            yield pd.DataFrame({"token_ids": packed, "decoded": [decode(ids, pieces) for ids in packed]},
+                               dtype=object)
 
-def _join(pieces: pa.Array, ids: bytes | None) -> str:
-    if not ids:
-        return ""
-    taken = pieces.take(pa.Array.from_buffers(pa.uint32(), len(ids) // 4, [None, pa.py_buffer(ids)]))
-    return taken.buffers()[2].to_pybytes().decode("utf-8", errors="replace")
+    return encode_and_decode
 
 
 def n_tokens(ids: str | Column) -> Column:
@@ -250,13 +257,11 @@ def n_tokens(ids: str | Column) -> Column:
 
 def encode_documents(documents: DataFrame, vocabulary_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (packed), ``n_tokens`` and ``decoded``, the text made from the ids."""
-    spark = documents.sparkSession
-    vocabulary = Vocabulary(vocabulary_file)
-    encoded = documents.withColumn("token_ids", token_encoder(spark, vocabulary)(text))
-    return encoded.withColumns({
-        "n_tokens": n_tokens("token_ids"),
-        "decoded": token_decoder(spark, vocabulary)("token_ids"),
-    })
+    codec = token_codec(documents.sparkSession, Vocabulary(vocabulary_file))
+    both = documents.select(F.struct("*").alias("row"), codec(text).alias("found"))
+    others = [c for c in documents.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    return both.select(*[F.col("row")[c].alias(c) for c in others], "found.token_ids",
+                       n_tokens("found.token_ids").alias("n_tokens"), "found.decoded")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
