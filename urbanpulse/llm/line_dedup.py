@@ -14,13 +14,13 @@ Equal lines share a hash, so only distinct lines are compared.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.components import connected_components
 from urbanpulse.llm.scratch import written
+from urbanpulse.llm.spans import once
 from urbanpulse.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
@@ -42,11 +42,6 @@ def grams(line: str | Column, size: int = GRAM) -> Column:
     return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``; through a lambda the value is made once, however often it is read."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def line_keys(line: str) -> Column:
     """The bands of a line: one per pair of the smallest hashes of its shingles.
 
