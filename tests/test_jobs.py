@@ -378,7 +378,7 @@ def test_tree_backtest_counts_match_fold_arithmetic(spark, sf0001):
     assert got.coverage.isna().all()
     assert np.isfinite(got.rmse).all() and np.isfinite(got.mape).all()
     inputs = forecasting.TrainingInputs(features_from_tables(spark, sf0001))
-    rows = inputs.tree_rows().select(*keys, "week_start").toPandas()
+    rows = inputs.tree_rows("all").select(*keys, "week_start").toPandas()
     stats = inputs.stats.select(*keys, "week_start", "n_weeks").toPandas()
     expected = {}
     for key, g in stats.groupby(keys, dropna=False):

@@ -169,52 +169,53 @@ def score_additive(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 # --- tree model --------------------------------------------------------------------
 
-def bin_edges(matrix: DataFrame) -> tuple[list[float], list[float]]:
-    """Quantile edges of the lagged average and of rain (a bounded summary)."""
-    qs_ma = [i / MA_BINS for i in range(1, MA_BINS)]
-    qs_rain = [i / RAIN_BINS for i in range(1, RAIN_BINS)]
-    row = matrix.agg(F.percentile_approx("moving_avg_lag1", qs_ma, 10000).alias("ma"),
-                     F.percentile_approx("rain_mm", qs_rain, 10000).alias("rain")).first()
-    ma = sorted(set(float(x) for x in (row["ma"] or [])))
-    rain = sorted(set(float(x) for x in (row["rain"] or [])))
-    return ma, rain
-
-
-def binned(matrix: DataFrame, edges: tuple[list[float], list[float]]) -> DataFrame:
-    ma, rain = edges
-
-    def bucket(col, cuts):
-        if not cuts:
-            return F.lit(0)
-        arr = F.array(*[F.lit(c) for c in cuts])
-        return F.size(F.filter(arr, lambda e: e < col)).cast("int")
-
-    return matrix.withColumns({"b_ma": bucket(F.col("moving_avg_lag1"), ma),
-                               "b_rain": bucket(F.col("rain_mm"), rain)})
-
-
 CELL_COLS = ["b_ma", "b_rain", "dayofweek"]
 
 
-def tree_cells(rows: DataFrame, positions: DataFrame) -> DataFrame:
-    """Cells per slice for every fold's train and test rows and for all rows.
+def fold_rows(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each row once for every fold that trains on or tests it, and once for all weeks.
 
-    ``rows`` are binned feature-matrix rows exploded into slices; ``positions``
-    gives each (slice, week) its 0-based position and the slice's week count.
+    ``rows`` are feature-matrix rows exploded into slices; ``positions`` gives each
+    (slice, week) its 0-based position and the slice's week count. ``role`` is
+    ``train`` or ``test``, or ``all`` with fold -1.
     """
     with_pos = null_safe_join(rows, positions.select(*SLICE_KEYS, "week_start", "position", "n_weeks"),
                               "inner", extra=["week_start"])
     t = F.floor(F.col("n_weeks") / (N_FOLDS + 1))
-    fold = F.explode(F.sequence(F.lit(-1), F.lit(N_FOLDS - 1)))
-    exploded = with_pos.withColumn("fold", fold)
+    exploded = with_pos.withColumn("fold", F.explode(F.sequence(F.lit(-1), F.lit(N_FOLDS - 1))))
     start = F.col("n_weeks") - (N_FOLDS - F.col("fold")) * t
     role = (F.when(F.col("fold") < 0, "all")
             .when((F.col("position") >= start) & (F.col("position") < start + t), "test")
             .when(F.col("position") < start, "train"))
-    y = F.col("label").cast("double")
     keep = F.col("role").isNotNull() & ((t > 0) | (F.col("fold") < 0))
-    return (exploded.withColumn("role", role).filter(keep)
-            .groupBy(*SLICE_KEYS, "fold", "role", *CELL_COLS)
+    return exploded.withColumn("role", role).filter(keep).drop("position", "n_weeks")
+
+
+def binned(rows: DataFrame) -> DataFrame:
+    """Adds ``b_ma`` and ``b_rain``, the bins of the lagged average and of rain.
+
+    The edges are exact quantiles of the rows that the slice's fold trains on, so
+    later weeks never shape an earlier fold's model.
+    """
+    def quantiles(column: str, bins: int):
+        trained = F.when(F.col("role") != "test", F.col(column))
+        return F.array_distinct(F.percentile(trained, [k / bins for k in range(1, bins)]))
+
+    edges = rows.groupBy(*SLICE_KEYS, "fold").agg(
+        quantiles("moving_avg_lag1", MA_BINS).alias("ma_edges"), quantiles("rain_mm", RAIN_BINS).alias("rain_edges"))
+
+    def bucket(column: str, cuts: str):
+        return F.size(F.filter(cuts, lambda edge: edge < F.col(column)))
+
+    return null_safe_join(rows, edges, extra=["fold"]).withColumns({
+        "b_ma": bucket("moving_avg_lag1", "ma_edges"), "b_rain": bucket("rain_mm", "rain_edges"),
+    }).drop("ma_edges", "rain_edges")
+
+
+def tree_cells(rows: DataFrame) -> DataFrame:
+    """Binned fold rows as weighted cells: one per fold, role and feature vector of a slice."""
+    y = F.col("label").cast("double")
+    return (rows.groupBy(*SLICE_KEYS, "fold", "role", *CELL_COLS)
             .agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sum_y"), F.sum(y * y).alias("sum_y2")))
 
 
@@ -228,6 +229,7 @@ def _cell_arrays(pdf):
 
 
 def _grid_trees(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(CELL_COLS)  # sums of doubles depend on the order
     keys = _keys_of(pdf)
     fold_rmse: dict[int, list[float]] = {g: [] for g in range(len(TREE_GRID))}
     rates = sorted({lr for _, lr in TREE_GRID})
@@ -268,6 +270,7 @@ CELL_PRED_SCHEMA = f"{KEY_SCHEMA}, fold int, b_ma int, b_rain int, dayofweek int
 
 def _fold_trees(pdf: pd.DataFrame) -> pd.DataFrame:
     """Default-parameter refits per fold; predictions for that fold's test cells."""
+    pdf = pdf.sort_values(CELL_COLS)
     keys = _keys_of(pdf)
     out = []
     for k in range(N_FOLDS):

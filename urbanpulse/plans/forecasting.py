@@ -36,25 +36,24 @@ class TrainingInputs:
         self.status = fc.slice_status(features, min_rows).persist()
         self.rows = fc.trained_rows(features, self.status)
         self.stats = fc.week_stats(self.rows).persist()
-        self._edges = None
+        self._tree_rows = None
         self._cells = None
 
     def series(self) -> DataFrame:
         return self.rows.select(*SLICE_KEYS, F.col("week_start").alias("ds"),
                                 F.col("volume").cast("double").alias("y"), "rain_mm")
 
-    def tree_rows(self) -> DataFrame:
-        matrix = hier.feature_matrix(self.features)
-        if self._edges is None:
-            self._edges = fc.bin_edges(matrix)
-        exploded = hier.explode_slices(fc.binned(matrix, self._edges))
-        trained = self.status.filter(F.col("status") == "trained").select(*SLICE_KEYS)
-        return exploded.join(trained, hier.slice_join_condition(exploded, trained), "left_semi")
+    def tree_rows(self, role: str) -> DataFrame:
+        """Binned feature-matrix rows of the trained slices in one role: all, train or test."""
+        if self._tree_rows is None:
+            rows = fc.trained_rows(hier.feature_matrix(self.features), self.status)
+            self._tree_rows = fc.binned(fc.fold_rows(rows, self.stats)).persist()
+        return self._tree_rows.filter(F.col("role") == role)
 
     def cells(self) -> DataFrame:
         if self._cells is None:
-            positions = self.stats.select(*SLICE_KEYS, "week_start", "position", "n_weeks")
-            self._cells = fc.tree_cells(self.tree_rows(), positions).persist()
+            self.tree_rows("all")
+            self._cells = fc.tree_cells(self._tree_rows).persist()
         return self._cells
 
 
@@ -83,13 +82,12 @@ def _fit_default(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Every trainable slice fitted with default boosting parameters, with predictions."""
+    """Every trainable slice fitted with its best boosting setting, with predictions."""
     inputs = _inputs(spark, root)
     cells = inputs.cells()
     grid = fc.grid_search_trees(cells)
     preds = fc.cell_predictions(cells, grid.filter("selected"))
-    rows = inputs.tree_rows()
-    scored = fc.null_safe_join(rows, preds.drop("fold"), extra=fc.CELL_COLS)
+    scored = fc.null_safe_join(inputs.tree_rows("all"), preds, extra=["fold", *fc.CELL_COLS])
     return scored.select(*SLICE_KEYS, "week_start", F.col("label").cast("double").alias("y"), "yhat")
 
 
@@ -109,14 +107,18 @@ def grid_search_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 # --- training job ------------------------------------------------------------------
 
+def check_training_schema(features: DataFrame) -> None:
+    """Fail when a field that the models need is absent or unreadable."""
+    hier.validate_training_schema(features.withColumn("dayofweek", F.weekday("week_start")), strict=True)
+
+
 def training_job(inputs: TrainingInputs, out_dir: str, model_type: str = "additive",
                  strict: bool = False) -> DataFrame:
     """Tune and refit one model per slice; write the model table keyed by slice.
 
     Fails before any fit when a field that the models need is absent or unreadable.
     """
-    hier.validate_training_schema(
-        inputs.features.withColumn("dayofweek", F.weekday("week_start")), strict=True)
+    check_training_schema(inputs.features)
     if strict:
         skipped = inputs.status.filter(F.col("status") == "skipped").count()
         if skipped:
@@ -155,8 +157,7 @@ def score_with_models(inputs: TrainingInputs, models: DataFrame) -> DataFrame:
     if models.select("model_type").first()["model_type"] == "trees":
         cells = inputs.cells()
         preds = fc.cell_predictions(cells, trained)
-        rows = inputs.tree_rows()
-        scored = fc.null_safe_join(rows, preds.drop("fold"), extra=fc.CELL_COLS)
+        scored = fc.null_safe_join(inputs.tree_rows("all"), preds, extra=["fold", *fc.CELL_COLS])
         # One deviation per slice, by partial aggregation: the city-wide slice
         # holds a quarter of the rows and must not be windowed in one task.
         spread = scored.groupBy(*SLICE_KEYS).agg(
@@ -289,11 +290,7 @@ def backtest_tree_scores(inputs: TrainingInputs) -> DataFrame:
     default-parameter tree refit. Trees carry no interval of their own, so
     ``lower`` and ``upper`` are null."""
     preds = fc.fold_predictions_trees(inputs.cells())
-    positions = inputs.stats.select(*SLICE_KEYS, "week_start", "position", "n_weeks")
-    rows = fc.null_safe_join(inputs.tree_rows(), positions, extra=["week_start"])
-    tests = (rows.withColumn("fold", fc.fold_of(F.col("position"), F.col("n_weeks")))
-             .filter(F.col("fold").isNotNull()))
-    scored = fc.null_safe_join(tests, preds, extra=["fold", *fc.CELL_COLS])
+    scored = fc.null_safe_join(inputs.tree_rows("test"), preds, extra=["fold", *fc.CELL_COLS])
     none = F.lit(None).cast("double")
     return scored.select(*SLICE_KEYS, "fold", F.col("week_start").alias("ds"),
                          F.col("label").cast("double").alias("y"), "yhat",
