@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from urbanpulse.llm import token_alignment
-from urbanpulse.llm.bpe import Vocabulary, byte_letters
+from urbanpulse.llm.bpe import byte_letters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -57,9 +57,9 @@ def plain():
 
 @pytest.fixture(scope="module")
 def aligner():
-    with open(FILES[1], "rb") as file:
-        return token_alignment.Aligner(token_alignment.ByteTokens(Vocabulary(FILES[0])),
-                                       token_alignment.PieceTokens(file.read()))
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        return token_alignment.Aligner(token_alignment.ByteTokens(first.read()),
+                                       token_alignment.PieceTokens(second.read()))
 
 
 def unpacked(row):
@@ -67,19 +67,24 @@ def unpacked(row):
     return *row[:-1], list(zip(numbers[::2], numbers[1::2]))
 
 
+def rows(aligner, texts):
+    return [row for portion in aligner.align(texts) for row in portion]
+
+
 def test_groups_and_links_match_plain_version(aligner, plain):
     draw = random.Random(2)
     letters = "  \n\taeiouthnsringe'.,ABC019éßñ漢🙂"
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 80))) for _ in range(800)]
-    texts += [None, "", " ", "a▁b", "<s> <|endoftext|>", "漢🙂é" * 50, "the " * 300, "\x00"]
-    assert [unpacked(row) for row in aligner.align(texts)] == [plain(text) for text in texts]
+    texts += [None, "", " ", "a▁b", "<s> <|endoftext|>", "漢🙂é" * 50, "the " * 300, "\x00", "  a", " a", "a \n b\u3000 c"]
+    assert [unpacked(row) for row in rows(aligner, texts)] == [plain(text) for text in texts]
 
 
 def test_portions_do_not_matter(aligner, monkeypatch):
     texts = ["one two", "", None, "three", "naïve 漢字"] * 3
-    whole = list(aligner.align(texts))
+    whole = rows(aligner, texts)
     monkeypatch.setattr(token_alignment, "PORTION_CHARS", 4)
-    assert list(aligner.align(texts)) == whole
+    monkeypatch.setattr(token_alignment, "MAX_REMEMBERED", 2)
+    assert rows(aligner, texts) == whole
     assert list(aligner.align([])) == []
 
 

@@ -5,7 +5,7 @@ byte, the text can be cut, and what lies between two cuts forms a group: the
 smallest stretches that both tokenizers cover with whole tokens. Cuts are found by
 divide and conquer: look for a common end next to the middle of an interval by
 bisection, then go on in both halves; an interval without one is a group. All
-intervals of a batch advance together.
+intervals of a batch advance together. Words that were aligned before are remembered.
 
 Two tokens are linked when they share a byte. How often each pair of token ids is
 linked in the whole corpus forms a dictionary between the vocabularies
@@ -21,44 +21,59 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from urbanpulse.llm.bpe import Encoder, Vocabulary
+from urbanpulse.llm.bpe import SPACE_BEFORE_SPACE, byte_letters
 from urbanpulse.llm.scratch import written
 from urbanpulse.sources.tables import read_table
 
-#: Texts are tokenized in portions of about so many characters.
-PORTION_CHARS = 400_000
+#: Texts are aligned in portions of about so many characters.
+PORTION_CHARS = 1_000_000
+#: Aligned words that a Python worker remembers at most; then it starts anew.
+MAX_REMEMBERED = 200_000
 #: Pairs of ids whose counts go to every worker at most; rarer pairs are joined.
 COMMON_PAIRS = 400_000
 #: Different pairs that a task counts before it passes its counts on.
 COUNTED_PAIRS = 1_000_000
 
+#: Both tokenizers begin a new token at a lone space before a character that is not white space.
+WORD_START = regex.compile(r"(?<! ) (?=\S)")
+
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
 
 class ByteTokens:
-    """A byte-level BPE vocabulary, given a space before the text; added tokens are ordinary text."""
+    """A byte-level BPE file of the tokenizers library, given a space before the text.
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.encoder = Encoder(vocabulary, added_tokens=False)
-        self.spelling = pa.array(vocabulary.pieces, pa.binary())
+    Added tokens are ordinary text.
+    """
 
-    def learn(self, texts: list[str]) -> None:
-        self.encoder.learn([" " + text for text in texts])
+    def __init__(self, content: str):
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        letters, added = byte_letters(), self.tokenizer.get_added_tokens_decoder()
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.spelling = pa.array([token.encode() if k in added else bytes([letters[c] for c in token])
+                                  for k, token in enumerate(tokens)])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4") for ids in self.encoder.encode([" " + text for text in texts])]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        spaced = [" " + text for text in texts]
+        return [found.ids for found in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
 
 
 class PieceTokens:
-    """A sentencepiece model, which puts a space before the text itself."""
+    """A sentencepiece model, which puts a space before the text itself; no piece reaches into the next word."""
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
@@ -66,11 +81,32 @@ class PieceTokens:
         self.spelling = pa.array([bytes([int(piece[3:5], 16)]) if self.model.is_byte(k)
                                   else piece.replace("▁", " ").encode() for k, piece in enumerate(pieces)])
 
-    def learn(self, texts: list[str]) -> None:
-        """Nothing to do: this tokenizer remembers no words."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+
+class LaidOut:
+    """The tokens of many texts end to end: their ids, the byte at which each ends, and each text's last token."""
+
+    def __init__(self, spelling: pa.Array, ids: np.ndarray, counts: np.ndarray):
+        sizes = np.diff(np.frombuffer(spelling.buffers()[1], np.int32)[: len(spelling) + 1])
+        self.spelling, self.ids, self.counts = spelling, ids, counts
+        self.ends, self.last = np.cumsum(sizes[ids], dtype=np.int64), np.cumsum(counts) - 1
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, "<u4") for ids in self.model.encode(texts, num_threads=1)]
+    @classmethod
+    def of_texts(cls, side: ByteTokens | PieceTokens, texts: list[str]) -> LaidOut:
+        lists = side.encode(texts)
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        return cls(side.spelling, np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts)
+
+    def only(self, texts: np.ndarray) -> LaidOut:
+        return LaidOut(self.spelling, self.ids[np.repeat(texts, self.counts)], self.counts[texts])
+
+    def spelled(self) -> list[bytes]:
+        """The text that each text's tokens make up."""
+        data = self.spelling.take(pa.array(self.ids)).buffers()[2].to_pybytes()
+        stops = np.r_[0, self.ends][self.last + 1].tolist()
+        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
 def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -106,52 +142,67 @@ class Aligner:
 
     def __init__(self, side_a: ByteTokens | PieceTokens, side_b: ByteTokens | PieceTokens):
         self.sides = (side_a, side_b)
+        self.known: dict[str, tuple | None] = {}
         # Each id as text, with what follows it inside and at the end of a group.
         self.labels = [np.array([f"{k}{mark}" for k in range(len(side.spelling)) for mark in marks], object)
                        for side, marks in zip(self.sides, [",|", ",;"])]
 
-    def align(self, texts: Iterable[str | None]) -> Iterator[tuple]:
-        """One row of ``ALIGNMENT`` for each text."""
-        texts = [text or "" for text in texts]
-        for side in self.sides:
-            side.learn(texts)
+    def align(self, texts: Iterable[str | None]) -> Iterator[list[tuple]]:
+        """Portions of rows of ``ALIGNMENT``, one row for each text."""
         portion, chars = [], 0
         for text in texts:
-            portion.append(text)
+            portion.append(text or "")
             chars += len(portion[-1])
             if chars >= PORTION_CHARS:
-                yield from self._align_portion(portion)
+                yield self._align_portion(portion)
                 portion, chars = [], 0
-        yield from self._align_portion(portion)
-
-    def _align_portion(self, texts: list[str]) -> Iterator[tuple]:
-        given = [text for text in texts if text]
-        encoded = [side.encode(given) for side in self.sides] if given else []
-        spelled = [_spells(side, ids, given) for side, ids in zip(self.sides, encoded)]
-        whole = np.flatnonzero(np.all(spelled, axis=0)) if given else []
-        aligned = dict(zip(whole, self._align_ids(*[[ids[row] for row in whole] for ids in encoded]))
-                       if len(whole) else [])
-        rows = iter(range(len(given)))
+        if portion:
+            yield self._align_portion(portion)
+
+    def _align_portion(self, texts: list[str]) -> list[tuple]:
+        """Align the new words of all texts at once, then put each text together."""
+        if len(self.known) > MAX_REMEMBERED:
+            self.known = {}
+        new = set()
         for text in texts:
-            yield aligned.get(next(rows) if text else None, (0, 0, 0, 0, "", b""))
-
-    def _align_ids(self, of_a: list[np.ndarray], of_b: list[np.ndarray]) -> Iterator[tuple]:
-        """Rows for token lists of equal bytes, laid end to end."""
-        (ids_a, ends_a, stops_a), (ids_b, ends_b, stops_b) = map(_laid_out, self.sides, (of_a, of_b))
-        starts_a = np.r_[0, stops_a[:-1]]
-        cut_a = np.sort(np.r_[shared_ends(ends_a, ends_b, starts_a, stops_a - 2), stops_a - 1])
-        cut_b = np.searchsorted(ends_b, ends_a[cut_a])
+            new |= set(_words(text)).difference(self.known)
+        if new:
+            self._learn(list(new))
+        return [self._put_together([self.known[word] for word in _words(text)]) for text in texts]
+
+    @staticmethod
+    def _put_together(words: list[tuple | None]) -> tuple:
+        if not words or None in words:
+            return 0, 0, 0, 0, "", b""
+        n_a, n_b, n_groups, n_links, groups, links = zip(*words)
+        return sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), b"".join(links)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the row of each word with the space before it, None where a side doesn't spell it."""
+        a, b = (LaidOut.of_texts(side, words) for side in self.sides)
+        spaced = [b" " + word.encode() for word in words]
+        whole = np.array([x == y == z for x, y, z in zip(spaced, a.spelled(), b.spelled())])
+        self.known.update(dict.fromkeys(words))
+        if whole.any():
+            self.known.update(zip(compress(words, whole), self._align_ids(a.only(whole), b.only(whole))))
+
+    def _align_ids(self, a: LaidOut, b: LaidOut) -> Iterator[tuple]:
+        """Rows for texts that both sides spell alike."""
+        first_a = np.r_[0, a.last[:-1] + 1]
+        cut_a = np.sort(np.r_[shared_ends(a.ends, b.ends, first_a, a.last - 1), a.last])
+        cut_b = np.searchsorted(b.ends, a.ends[cut_a])
         # Every stretch between two neighbouring ends lies in one token of each side: a link.
-        ends = np.sort(np.r_[ends_a, np.delete(ends_b, cut_b)], kind="stable")
-        links = np.column_stack([ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)]])
-        stops = np.searchsorted(ends, ends_a[stops_a - 1]) + 1
-        groups = self._group_labels(ids_a, ids_b, cut_a, cut_b)
-        n_groups = np.diff(np.r_[0, np.searchsorted(cut_a, stops_a)])
-        begin_a = begin_b = begin = 0
-        for stop_a, stop_b, stop, n in zip(stops_a.tolist(), stops_b.tolist(), stops.tolist(), n_groups.tolist()):
-            text = "".join(groups[begin_a + begin_b:stop_a + stop_b].tolist())
-            yield (stop_a - begin_a, stop_b - begin_b, n, stop - begin, text[:-1], links[begin:stop].tobytes())
-            begin_a, begin_b, begin = stop_a, stop_b, stop
+        ends = np.sort(np.r_[a.ends, np.delete(b.ends, cut_b)], kind="stable")
+        links = np.column_stack([a.ids[np.searchsorted(a.ends, ends)], b.ids[np.searchsorted(b.ends, ends)]])
+        packed = links.astype("<u4").tobytes()
+        labels = self._group_labels(a.ids, b.ids, cut_a, cut_b).tolist()
+        label_stops = (a.last + b.last + 2).tolist()
+        link_stops = (np.searchsorted(ends, a.ends[a.last]) + 1).tolist()
+        n_groups = np.diff(np.r_[0, np.searchsorted(cut_a, a.last) + 1]).tolist()
+        for n_a, n_b, n, start, stop, begin, end in zip(
+                a.counts.tolist(), b.counts.tolist(), n_groups, [0, *label_stops], label_stops,
+                [0, *link_stops], link_stops):
+            yield n_a, n_b, n, end - begin, "".join(labels[start:stop])[:-1], packed[8 * begin:8 * end]
 
     def _group_labels(self, ids_a, ids_b, cut_a, cut_b) -> np.ndarray:
         """Labels of all ids, group by group, those of side a first."""
@@ -165,20 +216,14 @@ class Aligner:
         return labels
 
 
-def _laid_out(side: ByteTokens | PieceTokens, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids, the byte at which each token ends, and the number of ids up to the end of each list."""
-    ids = np.concatenate(lists)
-    sizes = np.diff(np.frombuffer(side.spelling.buffers()[1], np.int32)[: len(side.spelling) + 1])
-    return ids, np.cumsum(sizes[ids], dtype=np.int64), np.cumsum([len(own) for own in lists])
-
-
-def _spells(side: ByteTokens | PieceTokens, ids: list[np.ndarray], texts: list[str]) -> np.ndarray:
-    """Whether the tokens of each text make up a space and the text."""
-    _, ends, stops = _laid_out(side, ids)
-    spelled = side.spelling.take(pa.array(np.concatenate(ids))).buffers()[2].to_pybytes()
-    byte_stops = np.r_[0, ends][stops].tolist()
-    return np.array([spelled[start:stop] == b" " + text.encode()
-                     for start, stop, text in zip([0, *byte_stops], byte_stops, texts)])
+def _words(text: str) -> list[str]:
+    """The parts of a text between the places where both sides begin a token, without the space there."""
+    if not text:
+        return []
+    if text[0] != " " and not SPACE_BEFORE_SPACE.search(text):
+        return text.split(" ")
+    first, *others = WORD_START.split(" " + text)
+    return [first[1:], *others] if first else others
 
 
 _aligners: dict[str, Aligner] = {}
@@ -190,18 +235,20 @@ def token_aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Calla
     ``groups`` lists the ids of each group as ``a1,a2|b1;a3|b2,b3``. ``links`` holds the linked ids,
     side a and side b in turn, as little-endian unsigned 32-bit integers.
     """
-    with open(piece_file, "rb") as file:
-        shared = spark.sparkContext.broadcast((Vocabulary(byte_file), file.read()))
+    with open(byte_file, encoding="utf-8") as first, open(piece_file, "rb") as second:
+        shared = spark.sparkContext.broadcast((first.read(), second.read()))
     key = uuid.uuid4().hex
 
     @F.pandas_udf(ALIGNMENT)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         if key not in _aligners:
             _aligners.clear()
             _aligners[key] = Aligner(ByteTokens(shared.value[0]), PieceTokens(shared.value[1]))
         names = [field.split()[0] for field in ALIGNMENT.split(", ")]
         for texts in batches:
-            yield pd.DataFrame(_aligners[key].align(texts), columns=names)
+            for rows in _aligners[key].align(texts):
+                yield pd.DataFrame(rows, columns=names)
 
     return align
 
