@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -21,8 +22,10 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

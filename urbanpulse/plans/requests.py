@@ -51,11 +51,6 @@ SELECT DISTINCT request_id, snapshot_ts, source_file, service_type, status, neig
 FROM service_requests"""
 
 
-def upsert_current_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The current row per request, a later export replacing an earlier one."""
-    return req.upsert_current_requests(load_requests(spark, root))
-
-
 CURRENT_REQUESTS_SQL = f"""
 WITH {CURRENT_CTE}
 SELECT request_id, snapshot_ts, first_snapshot_ts, n_exports, source_file, service_type, status,
