@@ -229,6 +229,14 @@ def decode(ids: bytes, pieces: pa.Array) -> str:
 _codecs: dict[str, tuple[Encoder, pa.Array]] = {}
 
 
+def _codec(key: str, vocabulary: Vocabulary) -> tuple[Encoder, pa.Array]:
+    """The encoder and the token bytes that this Python worker keeps between tasks."""
+    if key not in _codecs:
+        _codecs.clear()
+        _codecs[key] = Encoder(vocabulary), pa.array(vocabulary.pieces, pa.binary())
+    return _codecs[key]
+
+
 def token_codec(spark: SparkSession, vocabulary: Vocabulary):
     """A column function from texts to their packed ``token_ids`` and the text ``decoded`` from them.
 
@@ -239,14 +247,13 @@ def token_codec(spark: SparkSession, vocabulary: Vocabulary):
 
     @F.pandas_udf("token_ids binary, decoded string")
     def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if key not in _codecs:
-            _codecs.clear()
-            _codecs[key] = Encoder(shared.value), pa.array(shared.value.pieces, pa.binary())
-        encoder, pieces = _codecs[key]
+        encoder, pieces = _codec(key, shared.value)
         for texts in batches:
-            packed = list(encoder.encode(texts))
-            yield pd.DataFrame({"token_ids": packed, "decoded": [decode(ids, pieces) for ids in packed]},
-                               dtype=object)
+            encoder.learn([text or "" for text in texts])
+            for start in range(0, len(texts), 1000):
+                packed = list(encoder.encode(texts[start:start + 1000]))
+                yield pd.DataFrame({"token_ids": packed, "decoded": [decode(ids, pieces) for ids in packed]},
+                                   dtype=object)
 
     return encode_and_decode
 

@@ -229,6 +229,16 @@ def _words(text: str) -> list[str]:
 _aligners: dict[str, Aligner] = {}
 
 
+def _aligner(key: str | None, contents: tuple[str, bytes] | None = None) -> Aligner | None:
+    """The aligner that this Python worker keeps between tasks; None as key frees its memory."""
+    if key not in _aligners:
+        _aligners.clear()
+        if key is None:
+            return None
+        _aligners[key] = Aligner(ByteTokens(contents[0]), PieceTokens(contents[1]))
+    return _aligners[key]
+
+
 def token_aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Callable[[str | Column], Column]:
     """A column function from texts to a struct of these fields.
 
@@ -242,12 +252,10 @@ def token_aligner(spark: SparkSession, byte_file: str, piece_file: str) -> Calla
     @F.pandas_udf(ALIGNMENT)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        if key not in _aligners:
-            _aligners.clear()
-            _aligners[key] = Aligner(ByteTokens(shared.value[0]), PieceTokens(shared.value[1]))
+        aligner = _aligner(key, shared.value)
         names = [field.split()[0] for field in ALIGNMENT.split(", ")]
         for texts in batches:
-            for rows in _aligners[key].align(texts):
+            for rows in aligner.align(texts):
                 yield pd.DataFrame(rows, columns=names)
 
     return align
@@ -259,9 +267,10 @@ def count_links(links: DataFrame) -> DataFrame:
     ``is_best`` marks the pairs with the highest count of their id of side b.
     """
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _aligner(None)
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(np.frombuffer(b"".join(batch["links"]), "<u8"), return_counts=True)
+        for links in (batch["links"][k:k + 1000] for batch in batches for k in range(0, len(batch), 1000)):
+            new, n = np.unique(np.frombuffer(b"".join(links), "<u8"), return_counts=True)
             keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
             if len(keys) > COUNTED_PAIRS:

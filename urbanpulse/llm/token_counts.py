@@ -244,6 +244,14 @@ def _words(stretch: str) -> list[str]:
 _counters: dict[str, Counter] = {}
 
 
+def _counter(key: str, vocabulary: PieceVocabulary) -> Counter:
+    """The counter that this Python worker keeps between tasks."""
+    if key not in _counters:
+        _counters.clear()
+        _counters[key] = Counter(vocabulary)
+    return _counters[key]
+
+
 def token_counter(spark: SparkSession, vocabulary: PieceVocabulary):
     """A column function from texts to their number of tokens.
 
@@ -253,11 +261,9 @@ def token_counter(spark: SparkSession, vocabulary: PieceVocabulary):
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if key not in _counters:
-            _counters.clear()
-            _counters[key] = Counter(shared.value)
+        counter = _counter(key, shared.value)
         for texts in batches:
-            yield pd.Series(_counters[key].count(texts.tolist()), dtype="int64")
+            yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 
     return count
 
