@@ -37,9 +37,9 @@ from urbanpulse.llm.scratch import written
 from urbanpulse.sources.tables import read_table
 
 #: Texts are aligned in portions of about so many characters.
-PORTION_CHARS = 1_000_000
+PORTION_CHARS = 500_000
 #: Aligned words that a Python worker remembers at most; then it starts anew.
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 100_000
 #: Pairs of ids whose counts go to every worker at most; rarer pairs are joined.
 COMMON_PAIRS = 400_000
 #: Different pairs that a task counts before it passes its counts on.
@@ -266,11 +266,11 @@ def count_links(links: DataFrame) -> DataFrame:
 
     ``is_best`` marks the pairs with the highest count of their id of side b.
     """
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _aligner(None)
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for links in (batch["links"][k:k + 1000] for batch in batches for k in range(0, len(batch), 1000)):
-            new, n = np.unique(np.frombuffer(b"".join(links), "<u8"), return_counts=True)
+        for batch in batches:
+            new, n = np.unique(_joined(batch.column(0)), return_counts=True)
             keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
             if len(keys) > COUNTED_PAIRS:
@@ -278,7 +278,7 @@ def count_links(links: DataFrame) -> DataFrame:
                 keys, counts = keys[:0], counts[:0]
         yield _pair_table(keys, counts)
 
-    pairs = (links.select("links").mapInPandas(per_task, "a_id long, b_id long, n long")
+    pairs = (links.select("links").mapInArrow(per_task, "a_id long, b_id long, n long")
              .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")))
     pairs = written(pairs, "token-links")
     best = pairs.groupBy("b_id").agg(F.max("n").alias("most"))
@@ -286,9 +286,17 @@ def count_links(links: DataFrame) -> DataFrame:
             .select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("is_best")))
 
 
-def _pair_table(keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"a_id": (keys & 0xFFFFFFFF).astype(np.int64),
-                         "b_id": (keys >> np.uint64(32)).astype(np.int64), "n": counts})
+def _joined(links: pa.Array) -> np.ndarray:
+    """The packed pairs of all rows, read where they lie."""
+    if not len(links) or links.buffers()[2] is None:
+        return np.zeros(0, np.uint64)
+    stops = np.frombuffer(links.buffers()[1], np.int32)[links.offset:links.offset + len(links) + 1]
+    return np.frombuffer(links.buffers()[2], np.uint8)[stops[0]:stops[-1]].view("<u8")
+
+
+def _pair_table(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "a_id": (keys & 0xFFFFFFFF).astype(np.int64), "b_id": (keys >> np.uint64(32)).astype(np.int64), "n": counts})
 
 
 def with_link_support(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
