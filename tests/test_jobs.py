@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.text import MISSING_TOKENS
 from urbanpulse.operators import additive, trees
-from urbanpulse.plans import forecasting, hierarchy, normalize, report, requests, streaming
+from urbanpulse.plans import forecasting, hierarchy, history, normalize, report, streaming
 from urbanpulse.plans.features import features_from_tables
 from urbanpulse.session import new_run_dir
 from urbanpulse.sources import landing
@@ -194,7 +194,7 @@ def _current_columns(df):
 def test_streaming_current_requests_equals_batch(spark, folder, request):
     root = request.getfixturevalue("odd") if folder == "odd" else request.getfixturevalue("sf0001")
     streamed = _current_columns(streaming.streaming_current_requests(spark, root))
-    batch = _current_columns(requests.upsert_current_requests(spark, root))
+    batch = _current_columns(history.upsert_current_requests(spark, root))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
