@@ -33,7 +33,7 @@ SPLIT = regex.compile(
 SPACE_BEFORE_SPACE = regex.compile(r" (?:\s|\Z)")
 
 #: Encoded words and pieces that a Python worker remembers at most; then it starts anew.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 1_000_000
 #: New words are gathered from about so many characters, then encoded together.
 PORTION_CHARS = 16_000_000
 
@@ -113,10 +113,12 @@ class Encoder:
 
     def _encode_portion(self, texts: list[str]) -> Iterator[bytes]:
         self.learn(texts)
-        for text in texts:
-            first, pieces = self._split(text)
-            yield (b"".join(map(self.known.__getitem__, first))
-                   + b"".join(map(self.pieces.__getitem__, pieces)))
+        yield from map(self.pack, texts)
+
+    def pack(self, text: str) -> bytes:
+        """The ids of a text whose words were learnt just before."""
+        first, pieces = self._split(text)
+        return b"".join(map(self.known.__getitem__, first)) + b"".join(map(self.pieces.__getitem__, pieces))
 
     def learn(self, texts: list[str]) -> None:
         """Encode all new words of the texts at once.
@@ -248,10 +250,11 @@ def token_codec(spark: SparkSession, vocabulary: Vocabulary):
     @F.pandas_udf("token_ids binary, decoded string")
     def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, pieces = _codec(key, shared.value)
-        for texts in batches:
-            encoder.learn([text or "" for text in texts])
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            encoder.learn(texts)
             for start in range(0, len(texts), 1000):
-                packed = list(encoder.encode(texts[start:start + 1000]))
+                packed = list(map(encoder.pack, texts[start:start + 1000]))
                 yield pd.DataFrame({"token_ids": packed, "decoded": [decode(ids, pieces) for ids in packed]},
                                    dtype=object)
 
