@@ -35,6 +35,17 @@ def test_round_trip_in_small_ranges(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "archives")).count() == len(want)
 
 
+def test_ranges_are_read_by_tasks_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 4096)
+    draw = random.Random(5)
+    rows = [(k, f"urn:page:{k}", None, draw.randbytes(3000)) for k in range(40)]
+    pages = spark.createDataFrame(rows, "order_key long, record_id string, url string, payload binary")
+    path = str(tmp_path / "archives")
+    warc.write_archives(pages.repartition(2), path)
+    n_ranges = sum(f.stat().st_size // 4096 + 1 for f in (tmp_path / "archives").glob("part-*"))
+    assert warc.read_archives(spark, path).rdd.getNumPartitions() == n_ranges > 20
+
+
 def test_pages_with_odd_rows(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
     got = warc.archive_and_read_pages(spark, odd).collect()

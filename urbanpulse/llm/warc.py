@@ -78,10 +78,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     payload = F.coalesce("payload", F.lit(b""))
     hashed = pages.select("order_key", "record_id", "url", payload.alias("payload"),
                           F.sha2(payload, 256).alias("digest"))
-    firsts = (hashed.filter(F.octet_length("payload") >= MIN_REVISIT_BYTES)
-              .groupBy("digest").agg(F.min(F.struct("order_key", "record_id")).alias("first"),
-                                     F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    firsts = written(firsts.select("digest", F.col("first.record_id").alias("first")), "first-payloads")
+    large = hashed.filter(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("order_key", "record_id", "digest")
+    firsts = (large.groupBy("digest").agg(F.min(F.struct("order_key", "record_id")).alias("first"),
+                                          F.count(F.lit(1)).alias("n")).filter("n > 1")
+              .select("digest", F.col("first.record_id").alias("first")))
+    # Pages are joined by their own ids: a common payload would gather its copies in one task.
+    revisits = written(large.join(firsts, "digest").filter(F.col("record_id") != F.col("first"))
+                       .select("record_id", "digest", "first").distinct(), "revisits")
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.pandas_udf("binary")
@@ -91,9 +94,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         return pd.Series([_ending_in_zero(gzip_member(warc_record(*row, date)))[:-1] for row in rows],
                          dtype=object)
 
-    refers_to = F.when(F.col("first") != F.col("record_id"), F.col("first"))
-    (hashed.join(firsts, "digest", "left")
-     .select(member("record_id", "url", "payload", "digest", refers_to).cast("string"))
+    (hashed.join(revisits, ["record_id", "digest"], "left")
+     .select(member("record_id", "url", "payload", "digest", "first").cast("string"))
      .write.option("lineSep", "\0").text(path))
 
 
@@ -110,7 +112,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length"), F.lit(RANGE_BYTES).cast("long")))
     ranges = files.filter("length > 0").select("path", "length", starts.alias("start"))
-    return ranges.repartition("path", "start").mapInPandas(_read_ranges, RECORD)
+    # Rows of ranges are tiny, so without a number of tasks they would all be read by one.
+    tasks = files.agg(F.sum(F.floor(F.col("length") / RANGE_BYTES) + 1)).first()[0]
+    return ranges.repartition(max(tasks or 1, 1)).mapInPandas(_read_ranges, RECORD)
 
 
 def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,7 +133,9 @@ def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def records_in_range(path: str, start: int, end: int) -> Iterator[bytes]:
     """Unpacked WARC records that start in bytes ``start`` to ``end`` of a file."""
-    system, name = fs.FileSystem.from_uri(re.sub("^file:/*", "file:///", path))
+    # Spark names a local file with one slash and S3 by its connector.
+    uri = re.sub("^s3[an]://", "s3://", re.sub("^file:/*", "file:///", path))
+    system, name = fs.FileSystem.from_uri(uri)
     with system.open_input_file(name) as file:
         data = file.read_at(end - start + len(GZIP_MAGIC) - 1, start)
         at = data.find(GZIP_MAGIC)
