@@ -66,6 +66,16 @@ def test_small_host_is_judged_mostly_by_the_others(spark):
     assert rates["tiny"].failure_rate < 0.9
 
 
+def test_suspect_host_is_held_to_stricter_limits(spark):
+    hosts = {f"h{i}": (200, 2) for i in range(10)} | {"suspect": (200, 40)}
+    measured = measured_rows(spark, hosts)
+    borderline = spark.createDataFrame(  # 7 symbols in 100 words are within the usual limit only
+        [(h, 100, 500, 7, 0, 0) for h in ("h0", "suspect")], measured.schema)
+    judged = qr.judge_documents(measured.union(borderline))
+    kept = {r.source: r.n for r in judged.filter("kept").groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert kept == {f"h{i}": 198 + (i == 0) for i in range(10)} | {"suspect": 160}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     measured = qr.measure_documents(empty)

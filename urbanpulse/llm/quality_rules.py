@@ -4,8 +4,9 @@ Every document is measured by a few counts and checked against document rules.
 The share of documents that break a rule is then estimated per host. Small
 hosts say little about themselves, so each rate is shrunk towards the rate of
 all hosts with a beta prior fitted to the hosts' own rates (empirical Bayes).
-Documents of a host whose shrunken rate is above the limit are rejected
-together with those that break a rule themselves.
+A host that fails mostly is rejected as a whole. A host that fails far more often
+than the others is suspect: its documents are held to stricter limits, so that
+its clean documents stay.
 
 Everything runs as DataFrame expressions: one pass over the texts, one
 map-side combined aggregation per host, and a join of the small host table.
@@ -23,6 +24,10 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_HOST_FAILURE_RATE = 0.5
+#: A host is suspect from this multiple of the failure rate of all documents on.
+SUSPECT_FACTOR = 2.0
+#: Part of the limits on symbols and repeated words that documents of suspect hosts may use.
+SUSPECT_SHARE = 0.5
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -95,17 +100,20 @@ def too_short_or_repetitive() -> Column:
         F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
 
 
-def breaks_a_rule() -> Column:
-    return too_short_or_repetitive() | (
-        F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
+def breaks_a_rule(share: float = 1.0) -> Column:
+    """Whether a document breaks a rule when it may use this share of the limits."""
+    return (too_short_or_repetitive()
+            | (F.col("n_repeat_words") > share * MAX_REPEATED_SHARE * F.col("n_words"))
+            | (F.col("n_symbols") > share * MAX_SYMBOLS_PER_WORD * F.col("n_words")))
 
 
 def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     """Documents, failures and the shrunken failure rate of every host.
 
     The prior is a beta distribution with the mean and variance of the raw host
-    rates, weighted by documents so that tiny hosts don't widen it. Without any variance between hosts (or with a single host) all hosts
-    get the overall rate. Documents without a host form a host of their own.
+    rates, weighted by documents so that tiny hosts don't widen it. Without any
+    variance between hosts (or with a single host) all hosts get the overall rate.
+    Documents without a host form a host of their own.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n_documents"),
@@ -121,7 +129,15 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
         F.col("n_documents") + F.col("strength"))
     return (hosts.join(F.broadcast(prior.withColumn("strength", strength)))  # one row
             .select("host", "n_documents", "n_failed",
-                    F.coalesce(shrunk, F.col("mean")).alias("failure_rate")))
+                    F.coalesce(shrunk, F.col("mean")).alias("failure_rate"),
+                    F.col("mean").alias("overall_rate")))
+
+
+def host_verdicts(rates: DataFrame) -> DataFrame:
+    """``host`` and ``host_verdict`` (rejected or suspect) of the hosts that stand out."""
+    verdict = F.when(F.col("failure_rate") > MAX_HOST_FAILURE_RATE, "rejected").when(
+        F.col("failure_rate") > SUSPECT_FACTOR * F.col("overall_rate"), "suspect")
+    return rates.select("host", verdict.alias("host_verdict")).filter("host_verdict IS NOT NULL")
 
 
 def judge_documents(measured: DataFrame, host: str = "source") -> DataFrame:
@@ -130,13 +146,12 @@ def judge_documents(measured: DataFrame, host: str = "source") -> DataFrame:
     ``measured`` is read twice, so pass a written table.
     """
     columns = [c for c in measured.columns if c.lower() not in ("base_failed", "kept")]
-    rejected = written(host_failure_rates(measured, host)
-                       .filter(F.col("failure_rate") > MAX_HOST_FAILURE_RATE)
-                       .select(F.col("host").alias("_host"), F.lit(True).alias("_rejected")),
-                       "rejected-hosts")
-    joined = measured.join(rejected, F.col(host).eqNullSafe(F.col("_host")), "left")
-    return joined.select(*columns, too_short_or_repetitive().alias("base_failed"),
-                         (~breaks_a_rule() & F.col("_rejected").isNull()).alias("kept"))
+    verdicts = written(host_verdicts(host_failure_rates(measured, host)).toDF("_host", "_verdict"), "host-verdicts")
+    joined = measured.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
+    passes = (F.when(F.col("_verdict") == "rejected", False)
+              .when(F.col("_verdict") == "suspect", ~breaks_a_rule(SUSPECT_SHARE))
+              .otherwise(~breaks_a_rule()))
+    return joined.select(*columns, too_short_or_repetitive().alias("base_failed"), passes.alias("kept"))
 
 
 def passing_documents(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
