@@ -54,6 +54,13 @@ def test_starter_table_blocks_unlisted_sites_of_its_kinds(spark):
     assert {r.host: r.verdict for r in judged} == hosts
 
 
+def test_topic_in_the_path_decides_on_a_neutral_host(spark):
+    paths = {"/casino-slots/": "block", "/de/best-viagra/77": "block", "/museum-garden/": "allow", "/en/77": "allow"}
+    rows = spark.createDataFrame([(f"https://www.neutral.example.org{p}",) for p in paths], "url string")
+    judged = uf.filter_urls(rows, uf.RULES, uf.labelled_urls(spark)).collect()
+    assert {r.path: r.verdict for r in judged} == paths
+
+
 def test_labelled_tables_without_both_verdicts(spark):
     rows = spark.createDataFrame([(1, "http://plain.test/"), (1, "http://plain.test/")],
                                  "page_id long, url string")

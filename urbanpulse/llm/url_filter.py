@@ -128,7 +128,11 @@ class UrlClassifier:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The starter table: each topic before and after each companion, under all endings."""
+    """The starter table: each topic before and after each companion, in host or path.
+
+    Names in the host come under all endings and with paths that tell nothing. Names
+    in the path come under hosts that both verdicts share.
+    """
     def each(values: list[str]) -> Column:
         return F.explode(F.array(*[F.lit(v) for v in values]))
 
@@ -137,9 +141,13 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     names = topics.select("*", each(COMPANIONS).alias("companion")).select(
         "verdict", F.explode(F.array(F.concat_ws("-", "topic", "companion"),
                                      F.concat_ws("-", "companion", "topic"))).alias("name"))
-    return (names.select("*", each(["example.com", "example.net", "example.org"]).alias("ending"))
-            .select("*", each(["/", "/en/1023", "/de/58.html", "/fr/77120/"]).alias("path"))
-            .select(F.concat_ws(".", "name", "ending").alias("host"), "path", "verdict"))
+    in_host = (names.select("*", each(["example.com", "example.net", "example.org"]).alias("ending"))
+               .select("*", each(["/", "/en/1023", "/de/58.html", "/fr/77120/"]).alias("path"))
+               .select(F.concat_ws(".", "name", "ending").alias("host"), "path", "verdict"))
+    in_path = (names.select("*", each(["www.example.com", "blog.example.net", "pages.example.org"]).alias("host"))
+               .select("*", each(["/{}/", "/en/{}/1023", "/{}.html"]).alias("form"))
+               .select("host", F.replace("form", F.lit("{}"), F.col("name")).alias("path"), "verdict"))
+    return in_host.union(in_path)
 
 
 def filter_urls(urls: DataFrame, rules: list[UrlRule], labelled: DataFrame,
