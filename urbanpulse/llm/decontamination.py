@@ -5,6 +5,9 @@ the edits allowed, at least one piece must occur unchanged. One automaton finds
 all pieces of all items in a single pass over each text, and the surroundings
 of each hit are verified with Myers' bit-parallel edit distance.
 
+Short items are phrases that many texts nearly hold. They count only where they
+stand unchanged between word boundaries.
+
 Case and runs of white space don't count: both sides are lower-cased with single
 spaces. Items come in blocks of bounded size, each block with its own pass over
 the documents, so a benchmark of any size fits into a worker.
@@ -12,6 +15,7 @@ the documents, so a benchmark of any size fits into a worker.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,12 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.scratch import written
 from urbanpulse.sources.tables import read_table
 
 #: Edits allowed per character of an item.
 MAX_ERROR_RATE = 0.08
-#: Shorter items are phrases that any text may hold; they are never reported.
-MIN_ITEM_CHARS = 20
+#: Shorter items must occur unchanged, as whole words.
+MIN_EDITED_CHARS = 20
 #: Characters of benchmark items that are searched in one pass.
 BLOCK_CHARS = 20_000_000
 
@@ -33,9 +38,13 @@ def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def error_budget(item: str) -> int:
+    return int(len(item) * MAX_ERROR_RATE) if len(item) >= MIN_EDITED_CHARS else 0
+
+
 def pieces(item: str) -> Iterator[tuple[int, str]]:
     """Offset and text of the error budget plus one pieces of an item."""
-    n = int(len(item) * MAX_ERROR_RATE) + 1
+    n = error_budget(item) + 1
     cuts = [len(item) * k // n for k in range(n + 1)]
     return ((a, item[a:b]) for a, b in zip(cuts, cuts[1:]))
 
@@ -81,33 +90,49 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(key, text, PatternDistance(text)) for key, text in items]
         self.automaton = ahocorasick.Automaton()
-        where: dict[str, list[tuple[int, int]]] = {}
+        where: dict[str, dict[int, tuple[int, int]]] = {}
         for number, (_, text, _) in enumerate(self.items):
             for offset, piece in pieces(text):
-                where.setdefault(piece, []).append((number, offset))
+                first, _ = where.setdefault(piece, {}).get(number, (offset, offset))
+                where[piece][number] = first, offset
         for piece, places in where.items():
-            self.automaton.add_word(piece, (len(piece), places))
+            self.automaton.add_word(piece, (len(piece), [(n, *ends) for n, ends in places.items()]))
         self.automaton.make_automaton()
 
+    def windows(self, text: str) -> dict[int, list[list[int]]]:
+        """Per item, the parts of the text around its pieces; overlapping parts are merged.
+
+        A piece that an item holds several times opens one window for all its places.
+        """
+        found: dict[int, list[list[int]]] = {}
+        for end, (size, places) in self.automaton.iter(text):
+            for number, first, last in places:
+                item = self.items[number][1]
+                budget = error_budget(item)
+                start = end + 1 - size
+                low, high = max(0, start - last - budget), start - first + len(item) + budget
+                parts = found.setdefault(number, [])
+                while parts and low <= parts[-1][1]:
+                    before = parts.pop()
+                    low, high = min(low, before[0]), max(high, before[1])
+                parts.append([low, high])
+        return found
+
     def leaks(self, text: str) -> list[dict]:
         """Every item within its error budget somewhere in the text, with its distance."""
-        found: dict[int, int] = {}
-        tried: set[tuple[int, int]] = set()
-        for end, (size, places) in self.automaton.iter(text):
-            for number, offset in places:
-                key, item, distance = self.items[number]
-                budget = int(len(item) * MAX_ERROR_RATE)
-                start = end + 1 - size - offset
-                if found.get(number) == 0 or (number, start) in tried:
-                    continue
-                tried.add((number, start))
-                if text.startswith(item, max(start, 0)):
-                    found[number] = 0
-                    continue
-                least = distance(text[max(0, start - budget):start + len(item) + budget])
-                if least <= budget:
-                    found[number] = min(least, found.get(number, least))
-        return [{"item_id": self.items[n][0], "distance": d} for n, d in sorted(found.items())]
+        found = []
+        for number, parts in sorted(self.windows(text).items()):
+            key, item, distance = self.items[number]
+            budget = error_budget(item)
+            if len(item) < MIN_EDITED_CHARS:
+                least = 0 if re.search(rf"(?<!\w){re.escape(item)}(?!\w)", text) else 1
+            elif any(text.find(item, *part) >= 0 for part in parts):
+                least = 0
+            else:
+                least = min(distance(text[low:high]) for low, high in parts)
+            if least <= budget:
+                found.append({"item_id": key, "distance": least})
+        return found
 
 
 def item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, str]]]:
@@ -116,7 +141,7 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[
     block, chars = [], 0
     for key, content in rows.toLocalIterator():
         item = normalized(content)
-        if key is None or len(item) < MIN_ITEM_CHARS:
+        if key is None or not item:
             continue
         if block and chars + len(item) > BLOCK_CHARS:
             yield block
@@ -134,8 +159,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
     item id with several texts is searched with each. An existing column
     ``leaks`` is replaced.
     """
-    found = [_leak_search(documents, block)(text) for block in item_blocks(benchmark, item_id, item_text)]
-    return documents.withColumn("leaks", F.concat(*found))
+    columns = [c for c in documents.columns if c.lower() != "leaks"]
+    nothing = F.array().cast("array<struct<item_id: long, distance: int>>")
+    searched = documents.select(*[F.col(f"`{c}`") for c in columns], nothing.alias("leaks"))
+    for number, block in enumerate(item_blocks(benchmark, item_id, item_text)):
+        if number:  # so that a worker holds one block at a time
+            searched = written(searched, "searched-for-leaks")
+        searched = searched.withColumn("leaks", F.concat("leaks", _leak_search(documents, block)(text)))
+    return searched
 
 
 def _leak_search(documents: DataFrame, block: list[tuple[int, str]]):
@@ -147,7 +178,7 @@ def _leak_search(documents: DataFrame, block: list[tuple[int, str]]):
         for texts in batches:
             yield pd.Series([items.leaks(normalized(t)) if items else [] for t in texts], dtype=object)
 
-    return search
+    return search.asNondeterministic()  # else a filter on the leaks would search twice
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
