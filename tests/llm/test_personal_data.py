@@ -56,5 +56,20 @@ def test_contexts_discover_other_shapes(spark):
     assert found == {12: [("someone(at)example7", "email")]}
 
 
+def test_text_with_very_many_matches(spark):
+    text = "".join(f"write to u{k}@a.test " for k in range(20_000))
+    (row,) = pd.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.start, s.stop) for s in row.known] == [(a, b) for a, _, b in plain_spans(text)]
+    assert row.discovered == []
+
+
+def test_contexts_reach_back_over_other_identifiers(spark):
+    text = "call room 5b  +49 30 1234567 or\nX9"
+    rows = spark.createDataFrame([(0, text)], "row long, text string").withColumn("known", pd.known_spans(pd.F.col("text")))
+    found = {r.value: (r.kind, sorted(r.contexts)) for r in pd.mentions(rows).collect()}
+    assert found == {"5b": (None, ["call room", "room"]), "+49": (3, ["5b", "room 5b"]), "30": (3, ["+49", "5b  +49"]),
+                     "1234567": (3, ["+49 30", "30"]), "X9": (None, ["1234567 or", "or"])}
+
+
 def test_empty_table(spark):
     assert pd.personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.scratch import written
-from urbanpulse.llm.spans import SPANS, count_kind, find_spans, listed, no_spans
+from urbanpulse.llm.spans import SPANS, count_kind, find_spans, listed, no_spans, once
 from urbanpulse.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -33,8 +33,8 @@ IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 
 #: A piece of text between white space that holds a digit or ``@``.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-#: Characters before an identifier that are looked at for its context.
-CONTEXT_CHARS = 60
+#: Characters of a text in which known and other spans are compared.
+CELL_CHARS = 256
 
 ROUNDS = 3
 #: A pattern counts from this confidence and number of different known instances on.
@@ -62,16 +62,40 @@ def mentions(texts: DataFrame) -> DataFrame:
     ``texts`` has ``row``, ``text`` and ``known``. A mention that overlaps a known span
     carries its ``kind``. Its contexts are the last word before it and the last two.
     """
-    found = texts.select("row", "text", "known", F.explode(find_spans(F.col("text"), IDENTIFIER, -1)).alias("m"))
-    overlap = F.filter("known", lambda s: (s["start"] < F.col("m.stop")) & (s["stop"] > F.col("m.start")))
-    first = F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0))
-    before = F.lower(F.substring("text", first + 1, F.col("m.start") - first))
-    two = F.regexp_extract(before, r"(\S++)\s++(\S++)\s*+$", 0)
-    one = F.regexp_extract(before, r"(?<!\S)\S++\s*+$", 0)
-    contexts = F.filter(F.array_distinct(F.array(one, two)), lambda c: c != "")
-    return found.select("row", F.col("m.start").alias("start"), F.col("m.stop").alias("stop"),
-                        F.col("m.value").alias("value"), F.get(overlap, F.lit(0))["kind"].alias("kind"),
-                        F.transform(contexts, F.btrim).alias("contexts"))
+    parts = F.struct(find_spans(F.col("text"), IDENTIFIER, -1).alias("spans"),
+                     F.split("text", IDENTIFIER, -1).alias("between"))
+    with_contexts = once(parts, lambda p: F.transform(p["spans"], lambda s, k: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"),
+        contexts(_before(p, k)).alias("contexts"))))
+    found = written(texts.select("row", F.inline(with_contexts)), "mention-contexts")
+    # Spans meet in cells of the text, so that many mentions aren't all held against many known spans.
+    known = _in_cells(texts.select("row", F.inline("known"))).select(
+        "row", "cell", "kind", F.col("start").alias("known_start"), F.col("stop").alias("known_stop"))
+    kinds = (_in_cells(found.select("row", "start", "stop")).join(known, ["row", "cell"])
+             .filter("known_start < stop AND known_stop > start")
+             .groupBy("row", "start").agg(F.min("kind").alias("kind")))
+    return found.join(kinds, ["row", "start"], "left")
+
+
+def contexts(before: Column) -> Column:
+    """The last word and the last two words of a text, in lower case."""
+    ends = [F.lower(F.regexp_extract(before, pattern, 1)) for pattern in (
+        r"(?<!\S)(\S++)\s*+$", r"(?<!\S)(\S++\s++\S++)\s*+$")]
+    return F.filter(F.array(*ends), lambda c: c != "")
+
+
+def _before(parts: Column, k: Column) -> Column:
+    """The text before a mention as far back as two mentions, which holds two words if there are any."""
+    def value(n: int) -> Column:
+        return F.coalesce(F.when(k >= n, F.get(parts["spans"], k - n)["value"]), F.lit(""))
+
+    gap = F.coalesce(F.when(k >= 1, F.get(parts["between"], k - 1)), F.lit(""))
+    return F.concat(value(2), gap, value(1), F.get(parts["between"], k))
+
+
+def _in_cells(spans: DataFrame) -> DataFrame:
+    cells = F.sequence(F.floor(F.col("start") / CELL_CHARS), F.floor((F.col("stop") - 1) / CELL_CHARS))
+    return spans.select("*", F.explode(cells).alias("cell"))
 
 
 def confident_patterns(found: DataFrame) -> DataFrame:
