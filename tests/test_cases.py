@@ -19,10 +19,8 @@ from urbanpulse.operators.taxonomy import category_expr
 from urbanpulse.schemas import EXPORT_LINES
 from urbanpulse.sources import exports
 
-RULES = [("Graffiti", "Urban Maintenance"), ("Pothole", "Road Repair"),
-         ("Street Cleaning", "Urban Maintenance"), ("Bulky Item", "Waste Management"),
-         ("Large Item", "Waste Management"), ("Mattress", "Waste Management"),
-         ("Streetlight", "Urban Maintenance")]
+# Order matters: a lamp on a bridge is a matter of bridges.
+RULES = [("Bridge", "Structures"), ("Lamp", "Lighting"), ("Fallen Tree", "Green Spaces"), ("Hedge", "Green Spaces")]
 
 
 def utc(*args):
@@ -61,10 +59,10 @@ def test_week_conventions(spark):
 
 def test_rule_order_case_and_missing(spark):
     rows = spark.createDataFrame(
-        [("Mattress left in pothole",), ("GRAFFITI on mattress",), ("Street light out",),
-         ("NA",), (None,), ("streetlight",)], "service_type string")
+        [("Lamp on the bridge",), ("FALLEN TREE hit a hedge",), ("Fallen  tree",),
+         ("NA",), (None,), ("streetlamps",)], "service_type string")
     got = [r[0] for r in rows.select(category_expr("service_type", RULES)).collect()]
-    assert got == ["Road Repair", "Urban Maintenance", "Other", "Other", "Other", "Urban Maintenance"]
+    assert got == ["Structures", "Green Spaces", "Other", "Other", "Other", "Lighting"]
 
 
 def _weekly(spark, rows):
@@ -182,8 +180,8 @@ def test_ragged_export_file(spark):
     # Made-up export file with a ragged row, a quoted ';' and a missing token.
     text = [
         " Service Request Type ;Local Area;Service request open timestamp;Closed;Address;Latitude;Longitude",
-        "Pothole repair;North;2025-01-06T09:00:00-08:00;2025-01-08;1 A St;49.28;-123.12",
-        'Mattress left in pothole;South;2024-12-30T10:00:00Z;;"2 B St; rear";49.21;-123.10',
+        "Lamp repair;North;2025-01-06T09:00:00-08:00;2025-01-08;1 A St;49.28;-123.12",
+        'Lamp on the bridge;South;2024-12-30T10:00:00Z;;"2 B St; rear";49.21;-123.10',
         "Street light out;South;2024-01-02T10:00:00Z",
         "NA;North;2025-01-07T08:00:00Z;;;;",
         "",
