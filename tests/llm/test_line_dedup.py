@@ -44,6 +44,16 @@ def test_all_lines_of_a_band_are_compared(spark, monkeypatch):
     assert {(r.other, r.hash) for r in links} == {(k, k + 1) for k in range(0, 24, 2)}
 
 
+def test_links_of_near_copies_grow_with_their_number(spark):
+    draw = random.Random(10)
+    line = sentence(draw, 30)
+    # The smallest hash of the band is of a line that resembles none of the others.
+    rows = [(0, sentence(draw, 30), [1])] + [(k, f"{line} {k}", [1]) for k in range(1, 61)]
+    keyed = spark.createDataFrame(rows, "hash long, line string, keys array<long>")
+    links = ld.similar_lines(keyed.select("hash", "line"), keyed.select("hash", "keys")).collect()
+    assert sorted((r.other, r.hash) for r in links) == [(1, k) for k in range(2, 61)]
+
+
 def test_short_and_unspaced_lines_match_brute_force(spark):
     draw = random.Random(9)
     lines = ["Read more here", "Read more here.", "-" * 80, "-" * 81, "abcd", "abcde"]
@@ -90,3 +100,11 @@ def test_every_removed_line_resembles_another(spark, sf0001):
             own = grams(lines[k])
             assert everything.count(lines[k]) > 1 or any(
                 line != lines[k] and len(own & g) >= 0.8 * len(own | g) for line, g in sets)
+
+
+def test_shingle_hashes_are_those_of_spark(spark):
+    lines = ["plain text of a line", "äöü and 中文字符 mixed with ASCII", "short", "exactly12byt"]
+    rows = spark.createDataFrame([(line[k:k + 12],) for line in lines for k in range(len(line) - 11)], "s string")
+    hashes = ld.Shingles(lines).shingles()
+    got = (hashes[hashes != ld.NONE] ^ (1 << 63)).astype("int64").tolist()
+    assert got == [r.h for r in rows.selectExpr("xxhash64(s) AS h").collect()]

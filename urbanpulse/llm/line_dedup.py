@@ -3,29 +3,35 @@
 Each line gets a MinHash sketch: the smallest hashes of its character shingles,
 taken at every position, so that scripts without spaces are covered too. Lines
 that share two of them become candidates, unless they are connected already.
-Short lines have too few shingles for that and are found by single n-grams.
-Candidates are verified with the exact Jaccard similarity of their character
+Short lines have too few shingles for that and are found by pairs of n-grams.
+Candidates are verified with the Jaccard similarity of all their character
 5-grams. Connected components join what is similar, and the first line of each
 component stays: that of the smallest document key, then the highest up.
 
-Equal lines share a hash, so only distinct lines are compared.
+Equal lines share a hash, so only distinct lines are compared. Shingles and
+n-grams are hashed for many lines at once, in Arrow batches.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from urbanpulse.llm.components import connected_components
 from urbanpulse.llm.scratch import written
-from urbanpulse.llm.spans import once
 from urbanpulse.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
 GRAM = 5
-#: Characters of a sketch shingle.
+#: Characters of a sketch shingle; ``hashes_of_12_bytes`` is made for this size.
 SHINGLE = 12
 #: Smallest hashes in a sketch; each pair of them is a band.
 SKETCH = 4
@@ -33,40 +39,134 @@ SKETCH = 4
 FEW_SHINGLES = 32
 #: Words of 64 bits that hold the parities of a line's grams.
 PARITIES = 8
+#: Lines of a band with which all others are compared before every pair is.
+PIVOTS = 8
 #: Lines of a crowded band in one part; a cell holds two parts.
 MAX_CELL = 256
-
-
-def grams(line: str | Column, size: int = GRAM) -> Column:
-    """The character n-grams of a line, one per position."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1))
-
-
-def line_keys(line: str) -> Column:
-    """The bands of a line: one per pair of the smallest hashes of its shingles.
-
-    A line with few shingles also has a band for each of its smallest gram hashes,
-    one more than the grams it can lack in a similar line. So two such lines that
+#: Lines hashed at once, which bounds the memory of a task.
+STEP = 1000
+#: Stands where a line has no further hash.
+NONE = np.uint64(2**64 - 1)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly; different values stay different."""
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0x9E3779B97F4A7C15)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(32))
+
+
+def hashes_of_12_bytes(codes: np.ndarray) -> np.ndarray:
+    """XXH64, seed 42, as in Spark's ``xxhash64``, of the 12 bytes from each one on."""
+    def turned(h: np.ndarray, bits: int) -> np.ndarray:
+        return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
+
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    two = codes[:-1] | (codes[1:] << np.uint64(8))
+    four = two[:-2] | (two[2:] << np.uint64(16))
+    eight = four[:-4] | (four[4:] << np.uint64(32))
+    h = turned(eight[:-4] * p2, 31) * p1 ^ (p5 + np.uint64(42 + 12))
+    h = turned(h, 27) * p1 + p4 ^ four[8:] * p1
+    h = turned(h, 23) * p2 + p3
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+class Shingles:
+    """The characters of some lines, one after another, for hashing their shingles."""
+
+    def __init__(self, lines: list[str]):
+        self.sizes = np.array([len(line) + 1 for line in lines])
+        self.ends = np.cumsum(self.sizes) - 1  # each line ends with a line feed
+        self.starts = self.ends - self.sizes + 1
+        self.lines = lines
+        self.codes = np.frombuffer(("\n".join(lines) + "\n").encode("utf-32-le"), "<u4").astype(np.uint64)
+
+    def within_lines(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        for k in range(size):
+            hashes[np.maximum(self.ends - k, self.starts)] = NONE
+        return hashes
+
+    def shingles(self) -> np.ndarray:
+        """The hash of the shingle from each character on, or NONE where the line ends before."""
+        hashes = np.full(len(self.codes), NONE)
+        if len(hashes) >= SHINGLE:
+            hashes[:1 - SHINGLE] = hashes_of_12_bytes(self.codes)
+        for start, line in zip(self.starts, self.lines):
+            if not line.isascii() and len(line) >= SHINGLE:
+                n = len(line) - SHINGLE + 1
+                hashes[start:start + n] = [
+                    xxhash.xxh64_intdigest(line[k:k + SHINGLE].encode(), 42) for k in range(n)]
+        return self.within_lines(hashes ^ np.uint64(1 << 63), SHINGLE)  # in the order of signed numbers
+
+    def grams(self) -> np.ndarray:
+        """The hash of the n-gram from each character on, or NONE where the line ends before."""
+        codes = mixed(self.codes)
+        rolled = codes.copy()
+        for k in range(1, GRAM):
+            rolled *= np.uint64(0x2545F4914F6CDD1D)
+            rolled[:-k] += codes[k:]
+        return self.within_lines(mixed(rolled), GRAM)
+
+    def smallest(self, hashes: np.ndarray, n: int) -> np.ndarray:
+        """The ``n`` smallest different hashes of each line."""
+        found, hashes = [], hashes.copy()
+        for _ in range(n):
+            found.append(np.minimum.reduceat(hashes, self.starts))
+            hashes[hashes == np.repeat(found[-1], self.sizes)] = NONE
+        return np.stack(found, axis=1)
+
+    def distinct(self, hashes: np.ndarray, line: int) -> np.ndarray:
+        """All different hashes of one line in order."""
+        own = np.sort(hashes[self.starts[line]:self.ends[line] + 1])
+        return own[:-1][own[1:] != own[:-1]]  # the last one is NONE
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * np.uint64(3) + mixed(second)).view(np.int64)
+
+
+def keys_of_lines(lines: list[str]) -> list[np.ndarray]:
+    """The bands of each line: one per pair of the smallest hashes of its shingles.
+
+    A line with few shingles also has a band for each pair of its smallest gram hashes,
+    two more than the grams it can lack in a similar line. So two such lines that
     are similar always share a band.
     """
-    def hashes(size: int) -> Column:
-        return F.array_distinct(F.transform(grams(line, size), lambda g: F.xxhash64(g)))
-
-    def pairs(sketch: Column) -> Column:
-        return F.array_compact(F.array(*[
-            F.when(F.size(sketch) > b, F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b))))
-            for a, b in itertools.combinations(range(SKETCH), 2)]))
-
-    def prefix(own: Column) -> Column:
-        can_lack = F.floor(F.size(own) * (1 - MIN_SIMILARITY) + 1e-9).cast("int")
-        return F.slice(F.sort_array(own), 1, can_lack + 1)
-
-    def keys(shingles: Column) -> Column:
-        banded = once(F.slice(F.sort_array(shingles), 1, SKETCH), pairs)
-        return F.when(F.size(shingles) > FEW_SHINGLES, banded).otherwise(
-            F.concat(banded, once(hashes(GRAM), prefix)))
+    text = Shingles(lines)
+    shingles, own_grams = text.shingles(), text.grams()
+    sketch = text.smallest(shingles, SKETCH)
+    a, b = np.array(list(itertools.combinations(range(SKETCH), 2))).T
+    banded, known = pair_keys(sketch[:, a], sketch[:, b]), sketch[:, b] != NONE
+    # So many different last bits are only found among as many shingles.
+    bits = np.where(shingles == NONE, np.uint64(0), np.uint64(1) << (shingles & np.uint64(63)))
+    many = np.bitwise_count(np.bitwise_or.reduceat(bits, text.starts)) > FEW_SHINGLES
+    keys = list(banded)
+    for k in np.flatnonzero(~many):
+        keys[k] = banded[k][known[k]]
+        if len(text.distinct(shingles, k)) <= FEW_SHINGLES:
+            found = text.distinct(own_grams, k)
+            prefix = found[:int(len(found) * (1 - MIN_SIMILARITY) + 1e-9) + 2]
+            c, d = np.triu_indices(len(prefix), 1) if len(prefix) > 1 else ([0] * len(prefix), [0] * len(prefix))
+            keys[k] = np.concatenate([keys[k], pair_keys(prefix[c], prefix[d])])
+    return keys
+
+
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """The lines with the ``keys`` of the bands in which similar ones meet, in place of their ``line``.
+
+    Whole rows pass through Python, so that no task carries a document's text along with each of its lines.
+    """
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("line").to_pylist()
+            keys = [k for at in range(0, len(texts), STEP) for k in keys_of_lines(texts[at:at + STEP])]
+            yield batch.drop_columns("line").append_column("keys", pa.array(keys, pa.list_(pa.int64())))
 
-    return once(hashes(SHINGLE), keys)
+    others = lines.drop("line")
+    return lines.mapInArrow(add_keys, others.schema.add("keys", ArrayType(LongType())))
 
 
 def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -81,16 +181,30 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("hash", F.xxhash64("line")))
 
 
+def distinct_grams(lines: list[str]) -> Iterator[np.ndarray]:
+    """The hashes of the different character n-grams of each line."""
+    for at in range(0, len(lines), STEP):
+        text = Shingles(lines[at:at + STEP])
+        hashes = text.grams()
+        yield from (text.distinct(hashes, k) for k in range(len(text.starts)))
+
+
 def similarity(a: str, b: str) -> Column:
     """Jaccard similarity of the character n-grams of two lines; 0 where neither has any.
 
     The grams are made row by row, after the joins, so that only lines are shuffled.
     """
-    def jaccard(pair: Column) -> Column:
-        both, either = F.array_intersect(pair["a"], pair["b"]), F.array_union(pair["a"], pair["b"])
-        return F.coalesce(F.try_divide(F.size(both), F.size(either)), F.lit(0.0))
+    @F.pandas_udf("double")
+    def jaccard(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for one, other in batches:
+            found = []
+            for x, y in zip(distinct_grams(one.tolist()), distinct_grams(other.tolist())):
+                both = np.sort(np.concatenate([x, y]))
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                found.append(shared / max(len(both) - shared, 1))
+            yield pd.Series(found, dtype="float64")
 
-    return once(F.struct(grams(a).alias("a"), grams(b).alias("b")), jaccard)
+    return jaccard(a, b)
 
 
 def gram_profiles(texts: DataFrame) -> DataFrame:
@@ -99,11 +213,18 @@ def gram_profiles(texts: DataFrame) -> DataFrame:
     Every gram flips one bit of the parities. So two lines differ in at least as
     many grams as their parities differ in bits.
     """
-    flips = texts.select("hash", F.explode(F.array_distinct(grams("line"))).alias("gram")).select(
-        "hash", F.xxhash64("gram").alias("g"))
-    word, bit = F.expr(f"pmod(shiftright(g, 6), {PARITIES})"), F.expr("shiftleft(1L, cast(g & 63 AS int))")
-    return flips.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[
-        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"p{k}") for k in range(PARITIES)])
+    names = [f"p{k}" for k in range(PARITIES)]
+
+    @F.pandas_udf(", ".join(["n long", *[f"{p} long" for p in names]]))
+    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for lines in batches:
+            rows = np.zeros((len(lines), 1 + PARITIES), np.int64)
+            for row, found in zip(rows, distinct_grams(lines.tolist())):
+                flips = np.bincount((found % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
+                row[0], row[1:] = len(found), np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+            yield pd.DataFrame(rows, columns=["n", *names])
+
+    return texts.select("hash", profile("line").alias("profile")).select("hash", "profile.*")
 
 
 def may_be_similar(a: str, b: str) -> Column:
@@ -119,18 +240,18 @@ def may_be_similar(a: str, b: str) -> Column:
 def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """Links that connect all lines of a band whose similarity is verified, by their hashes.
 
-    First each line is compared with the smallest hash of its band. That connects
-    most of a large group of near copies, and lines connected already need no
-    further comparison. All others of a band are compared with each other, those of
-    a crowded band in cells of bounded size that together hold every pair.
-    ``keyed`` has the ``hash`` and the band ``keys`` of lines; copies do no harm.
+    First each line is compared with the smallest hash of its band, then with some
+    further lines of it. That connects nearly all of a large group of near copies, and
+    lines connected already need no further comparison. All others of a band are compared
+    with each other, those of a crowded band in cells of bounded size that together hold
+    every pair. ``keyed`` has the ``hash`` and the band ``keys`` of lines; copies do no harm.
     """
-    bands = keyed.select("hash", F.explode("keys").alias("band")).distinct()
-    shared = written(bands.groupBy("band").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("size"))
-                     .filter("size > 1"), "shared-bands")
-    members = written(bands.join(shared, "band"), "band-members")
+    bands = keyed.select("hash", F.explode("keys").alias("band"))
+    shared = written(bands.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
+                     .filter("first < last").drop("last"), "shared-bands")
+    members = written(bands.join(shared, "band").distinct(), "band-members")
     texts = written(lines.select("hash", "line").join(members.select("hash").distinct(), "hash", "left_semi")
-                    .groupBy("hash").agg(F.first("line").alias("line")), "candidate-texts")
+                    .dropDuplicates(["hash"]), "candidate-texts")
     profiles = written(gram_profiles(texts), "gram-profiles")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -138,18 +259,33 @@ def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
         return written(both.filter(similarity("line", "other_line") >= MIN_SIMILARITY).select("hash", "other"),
                        "similar-lines")
 
-    to_first = members.filter("hash > first").select("hash", F.col("first").alias("other")).distinct()
-    to_first = to_first.join(profiles.alias("a"), "hash").join(
-        profiles.withColumnRenamed("hash", "other").alias("b"), "other").filter(may_be_similar("a", "b"))
-    links = verified(to_first.select("hash", "other"))
+    def compared(pairs: DataFrame) -> DataFrame:
+        found = pairs.select("hash", "other").distinct().join(profiles.alias("a"), "hash").join(
+            profiles.withColumnRenamed("hash", "other").alias("b"), "other").filter(may_be_similar("a", "b"))
+        return verified(found.select("hash", "other"))
+
+    def open_members(groups: DataFrame) -> DataFrame:
+        """The members of bands whose lines are not all connected, with their components."""
+        grouped = members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
+            "component", F.coalesce("component", "hash"))
+        in_order = F.struct(F.xxhash64("hash", "band"), "hash", "component")
+        open_bands = grouped.groupBy("band").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+            *[F.min(F.when(F.pmod("hash", F.lit(PIVOTS)) == k, in_order)).alias(f"pivot{k}") for k in range(PIVOTS)])
+        pivots = F.array_compact(F.array(*[f"pivot{k}" for k in range(PIVOTS)]))
+        return written(grouped.join(open_bands.filter("low < high").select("band", "size", pivots.alias("pivots")),
+                                    "band"), "open-bands")
+
+    links = compared(members.filter("hash > first").select("hash", F.col("first").alias("other")))
+    groups = connected_components(links)
+    to_pivots = open_members(groups).select("hash", "component", F.explode("pivots").alias("pivot")).filter(
+        "component != pivot.component").select(F.greatest("hash", "pivot.hash").alias("hash"),
+                                               F.least("hash", "pivot.hash").alias("other"))
+    links = groups.toDF("hash", "other").union(compared(to_pivots))
+    groups = connected_components(links)
 
-    groups = connected_components(links).withColumnRenamed("node", "hash")
     parts = F.ceil(F.col("size") / MAX_CELL).cast("int")
-    # A band whose lines are all connected by now has nothing left to compare.
-    grouped = members.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low < high").select("band")
-    cells = grouped.join(open_bands, "band", "left_semi").select(
+    cells = open_members(groups).select(
         "hash", "component", "band", F.pmod("hash", parts).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other_part"))
     cells = written(cells.select("hash", "component", F.xxhash64(
@@ -159,26 +295,23 @@ def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     rest = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.hash") > F.col("b.hash"))
                   & (F.col("a.component") != F.col("b.component")) & may_be_similar("a", "b"))
     pairs = written(rest.select("a.hash", F.col("b.hash").alias("other")).distinct(), "line-candidates")
-    return links.union(verified(pairs))
+    return groups.toDF("hash", "other").union(verified(pairs))
 
 
 def lines_to_remove(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and the ``positions`` of its lines that repeat a line kept elsewhere."""
     lines = document_lines(documents, key, text)
-    places = written(lines.select("doc", "position", "hash", line_keys("line").alias("keys")), "lines")
-    firsts = written(places.groupBy("hash").agg(F.min(F.struct("doc", "position")).alias("first"),
-                                                F.count(F.lit(1)).alias("n")), "distinct-lines")
+    places = written(keyed_lines(lines), "lines")
     linked = connected_components(similar_lines(lines, places.select("hash", "keys")))
     groups = linked.select(F.col("node").alias("hash"), "component").union(
         linked.select("component", "component").distinct())
-    in_groups = firsts.select("hash", "first", "n").join(groups, "hash", "left").select(
-        "hash", "first", "n", F.coalesce("component", "hash").alias("component"))
-    kept = (in_groups.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))
-            .filter("n > 1"))
-    kept = written(in_groups.drop("n", "first").join(kept.drop("n"), "component").select("hash", "kept"),
-                   "kept-lines")
-    repeats = places.select("doc", "position", "hash").join(kept, "hash").filter(
-        ~F.struct("doc", "position").eqNullSafe(F.col("kept")))
+    copied = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Only lines with a copy or a similar line can go.
+    repeated = written(copied.join(groups, "hash", "full").select(
+        "hash", F.coalesce("component", "hash").alias("component")), "repeated-hashes")
+    found = written(places.join(repeated, "hash").select("component", "doc", "position"), "repeated-places")
+    kept = found.groupBy("component").agg(F.min(F.struct("doc", "position")).alias("kept"))
+    repeats = found.join(kept, "component").filter(~F.struct("doc", "position").eqNullSafe(F.col("kept")))
     return repeats.groupBy("doc").agg(F.array_sort(F.collect_set("position")).alias("positions"))
 
 
