@@ -10,6 +10,7 @@ its previous cell (-1) and enters its new one (+1). Those deltas, summed per
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,11 @@ CELL_KEYS = ["year", "week", "week_start", "category", "neighbourhood"]
 
 def row_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Distinct landed rows with the weekly cell each puts its request in (null if none)."""
-    rows = requests.dropDuplicates(["request_id", "snapshot_ts"])
+    return cells_of_rows(requests.dropDuplicates(["request_id", "snapshot_ts"]), rules)
+
+
+def cells_of_rows(rows: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Every landed row, copies included, with its weekly cell."""
     ts = parse_timestamp_text("opened_date")
     d = F.to_date(ts)
     cell = F.struct(iso_year(d).alias("year"), iso_week(d).alias("week"),
@@ -66,11 +71,12 @@ class IncrementalVolumes:
     """A stored weekly volume table kept current by merging exports in landing order.
 
     The folder holds two append-only logs, both partitioned by merge number
-    and attempt: ``cells`` (the new volume of every rewritten cell) and
+    and attempt: ``cells`` (the volume of every rewritten cell after each export) and
     ``requests`` (the cell each merged request now counts in). A merge
     becomes visible only when its commit marker exists, so a merge stopped
     half way is ignored and simply redone; readers take, per cell and per
-    request, the value of the latest committed merge.
+    request, the value of the latest committed export. One merge may bring many
+    exports: the stored table can still be read as it stood after each of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: list[tuple[str, str]]):
@@ -101,18 +107,20 @@ class IncrementalVolumes:
         return log.filter(F.array_contains(done, F.concat_ws("/", F.col("merge").cast("string"),
                                                              F.col("attempt"))))
 
-    _CELL_SCHEMA = "year int, week int, week_start date, category string, neighbourhood string, volume bigint"
+    _CELL_SCHEMA = ("year int, week int, week_start date, category string, neighbourhood string, "
+                    "snapshot_ts timestamp, volume bigint")
     _REQ_SCHEMA = ("request_id bigint, snapshot_ts timestamp, cell struct<year:int,week:int,"
                    "week_start:date,category:string,neighbourhood:string>")
 
     def _latest(self, log: DataFrame, keys: list[str]) -> DataFrame:
         cols = [c for c in log.columns if c not in keys and c not in ("merge", "attempt")]
-        latest = F.max_by(F.struct(*cols), F.col("merge"))
+        latest = F.max_by(F.struct(*cols), F.col("snapshot_ts"))
         return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
 
-    def table(self) -> DataFrame:
-        """The stored weekly volume table: the latest value of every non-empty cell."""
-        cells = self._latest(self._log("cells", self._CELL_SCHEMA), CELL_KEYS)
+    def table(self, as_of: dt.datetime | None = None) -> DataFrame:
+        """The stored weekly volume table, now or after the export of ``as_of``: all non-empty cells."""
+        log = self._log("cells", self._CELL_SCHEMA)
+        cells = self._latest(log if as_of is None else log.filter(F.col("snapshot_ts") <= F.lit(as_of)), CELL_KEYS)
         return cells.filter(F.col("volume") > 0).select(*CELL_KEYS, "volume")
 
     # -- merging ---------------------------------------------------------------------
@@ -131,10 +139,11 @@ class IncrementalVolumes:
         history = previous.select("request_id", "snapshot_ts", "cell").unionByName(new)
         deltas = cell_deltas(history).join(new.select("snapshot_ts").distinct(), "snapshot_ts",
                                            "left_semi")
-        changed = deltas.groupBy(*CELL_KEYS).agg(F.sum("delta").alias("delta"))
-        current = self._latest(self._log("cells", self._CELL_SCHEMA), CELL_KEYS)
+        so_far = Window.partitionBy(*CELL_KEYS).orderBy("snapshot_ts")
+        changed = deltas.withColumn("delta", F.sum("delta").over(so_far))
+        current = self.table()
         rewritten = (changed.join(current, CELL_KEYS, "left")
-                     .select(*CELL_KEYS, (F.coalesce("volume", F.lit(0)) + F.col("delta"))
+                     .select(*CELL_KEYS, "snapshot_ts", (F.coalesce("volume", F.lit(0)) + F.col("delta"))
                              .cast("long").alias("volume")))
         rewritten.write.parquet(f"{self.folder}/cells/merge={seq}/attempt={attempt}")
         latest_req = new.groupBy("request_id").agg(
@@ -144,11 +153,17 @@ class IncrementalVolumes:
         store.write_marker(self.spark, f"{self.folder}/_commits/{seq:08d}_{attempt}_{last}")
         new.unpersist()
 
-    def merge_all(self, requests: DataFrame, exports_per_merge: int = 1) -> DataFrame:
-        """Merge every export not yet merged, in landing order; returns the stored table."""
+    def merge_all(self, requests: DataFrame, exports_per_merge: int | None = None) -> DataFrame:
+        """Merge every export not yet merged, in landing order; returns the stored table.
+
+        All of them are merged in one pass over their rows, or so many at a time.
+        """
         done = self.last_merged()
         micros = F.unix_micros("snapshot_ts")
         pending = requests if done is None else requests.filter(F.col("snapshot_ts") > F.timestamp_micros(F.lit(done)))
+        if exports_per_merge is None:
+            self.merge(pending.filter("snapshot_ts IS NOT NULL"))
+            return self.table()
         # The export times: one value per landed export, a small list.
         snaps = [r[0] for r in pending.select(micros.alias("t")).distinct().orderBy("t").collect()]
         for i in range(0, len(snaps), exports_per_merge):

@@ -46,7 +46,7 @@ WHERE coalesce(a.v, 0) <> coalesce(b.v, 0)"""
 
 
 def incremental_job(requests: DataFrame, rules: list[tuple[str, str]], folder: str,
-                    exports_per_merge: int = 1) -> DataFrame:
+                    exports_per_merge: int | None = None) -> DataFrame:
     """Merge every export not yet merged into the stored table under ``folder``.
 
     Rerunning after a stop resumes from the last committed export.
@@ -55,12 +55,7 @@ def incremental_job(requests: DataFrame, rules: list[tuple[str, str]], folder: s
     return table.merge_all(requests, exports_per_merge)
 
 
-# Exports merged per step by the registered query; each step still applies
-# its exports in landing order and commits once.
-QUERY_EXPORTS_PER_MERGE = 16
-
-
 def incremental_weekly_volumes(spark: SparkSession, root: str) -> DataFrame:
     """The weekly volume table maintained by merging exports in landing order."""
     return incremental_job(load_requests(spark, root), load_rules(spark, root),
-                           new_run_dir(spark, "incremental"), QUERY_EXPORTS_PER_MERGE)
+                           new_run_dir(spark, "incremental"))
