@@ -177,5 +177,6 @@ FROM every e LEFT JOIN counts c ON c.area_id IS NOT DISTINCT FROM e.area_id"""
 
 def build_area_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """Volume, open requests, median time to close, density and latest change per area, stored as a table."""
-    parsed = parsed_with_closings(load_requests(spark, root))
+    # Stored, since the scorecards read them several times.
+    parsed = _stored(parsed_with_closings(load_requests(spark, root)), "parsed-requests")
     return _stored(areas.area_scorecards(parsed, read_table(spark, root, "local_areas")), "area-scorecards")
