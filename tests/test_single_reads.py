@@ -5,6 +5,10 @@ from __future__ import annotations
 from urbanpulse.plans import history
 
 
+def test_backlog_reads_landed_rows_once(spark, sf0001):
+    assert not [f for f in history.weekly_backlog(spark, sf0001).inputFiles() if "service_requests" in f]
+
+
 def test_scorecards_read_landed_rows_once(spark, sf0001, monkeypatch):
     seen = []
     original = history.areas.area_scorecards

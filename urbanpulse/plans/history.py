@@ -94,7 +94,9 @@ FROM weeks w JOIN known k USING (category) GROUP BY w.category, w.week_start"""
 
 def weekly_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Opened, closed and waiting requests per category and week."""
-    return history.weekly_backlog(parsed_with_closings(load_requests(spark, root)), load_rules(spark, root))
+    # Stored, since the backlog reads them several times.
+    parsed = _stored(parsed_with_closings(load_requests(spark, root)), "parsed-requests")
+    return history.weekly_backlog(parsed, load_rules(spark, root))
 
 
 ROW_COUNTS_SQL = f"""
