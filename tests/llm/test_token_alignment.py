@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -114,3 +115,13 @@ def test_odd_and_empty_tables(spark, odd, monkeypatch):
     assert all(row.n_a == row.n_links == 0 and row.groups_sha256 == "" for row in got if row.n_b == 0)
     monkeypatch.setattr(token_alignment, "read_table", lambda *_: documents.limit(0))
     assert token_alignment.align_corpus_tokens(spark, odd).collect() == []
+
+
+def test_long_rows_reach_workers_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    links = spark.range(0, 3000, 1, 1).selectExpr("encode(repeat('12345678', 1000), 'utf-8') AS links")
+    sizes = [row.bytes for row in links.mapInArrow(size, "bytes long").collect()]
+    assert sum(sizes) > 24_000_000 and max(sizes) < 10_000_000

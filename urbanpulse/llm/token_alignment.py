@@ -34,12 +34,15 @@ from tokenizers import Tokenizer
 
 from urbanpulse.llm.bpe import SPACE_BEFORE_SPACE, byte_letters
 from urbanpulse.llm.scratch import written
+from urbanpulse.session import configure
 from urbanpulse.sources.tables import read_table
 
 #: Texts are aligned in portions of about so many characters.
 PORTION_CHARS = 500_000
-#: Aligned words that a Python worker remembers at most; then it starts anew.
+#: Aligned words that a Python worker remembers at most; then it keeps those still in use.
 MAX_REMEMBERED = 100_000
+#: New words that are encoded as one text, which takes less time than one by one.
+JOINED_WORDS = 16
 #: Pairs of ids whose counts go to every worker at most; rarer pairs are joined.
 COMMON_PAIRS = 400_000
 #: Different pairs that a task counts before it passes its counts on.
@@ -102,6 +105,10 @@ class LaidOut:
     def only(self, texts: np.ndarray) -> LaidOut:
         return LaidOut(self.spelling, self.ids[np.repeat(texts, self.counts)], self.counts[texts])
 
+    def cut_after(self, stops: np.ndarray) -> LaidOut:
+        """The same tokens as those of the shorter texts that end at these bytes."""
+        return LaidOut(self.spelling, self.ids, np.diff(np.searchsorted(self.ends, stops), prepend=-1))
+
     def spelled(self) -> list[bytes]:
         """The text that each text's tokens make up."""
         data = self.spelling.take(pa.array(self.ids)).buffers()[2].to_pybytes()
@@ -161,14 +168,14 @@ class Aligner:
 
     def _align_portion(self, texts: list[str]) -> list[tuple]:
         """Align the new words of all texts at once, then put each text together."""
+        split = [_words(text) for text in texts]
+        used = set(chain.from_iterable(split))
         if len(self.known) > MAX_REMEMBERED:
-            self.known = {}
-        new = set()
-        for text in texts:
-            new |= set(_words(text)).difference(self.known)
+            self.known = {word: self.known[word] for word in used & self.known.keys()}
+        new = list(used.difference(self.known))
         if new:
-            self._learn(list(new))
-        return [self._put_together([self.known[word] for word in _words(text)]) for text in texts]
+            self._learn(new)
+        return [self._put_together([self.known[word] for word in words]) for words in split]
 
     @staticmethod
     def _put_together(words: list[tuple | None]) -> tuple:
@@ -179,12 +186,27 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the row of each word with the space before it, None where a side doesn't spell it."""
-        a, b = (LaidOut.of_texts(side, words) for side in self.sides)
-        spaced = [b" " + word.encode() for word in words]
-        whole = np.array([x == y == z for x, y, z in zip(spaced, a.spelled(), b.spelled())])
         self.known.update(dict.fromkeys(words))
+        parts = [words[at:at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        # Words with spaces at an end would run into their neighbours.
+        apart = [_words(" ".join(part)) == part for part in parts]
+        single = list(chain.from_iterable(compress(parts, np.logical_not(apart))))
+        single += self._learn_joined(list(compress(parts, apart)))
+        self._learn_joined([[word] for word in single])
+
+    def _learn_joined(self, parts: list[list[str]]) -> list[str]:
+        """Learn the words of each part from one text; returns those of texts that a side doesn't spell."""
+        if not parts:
+            return []
+        texts = [" ".join(part) for part in parts]
+        a, b = (LaidOut.of_texts(side, texts) for side in self.sides)
+        whole = np.array([b" " + text.encode() == x == y for text, x, y in zip(texts, a.spelled(), b.spelled())])
         if whole.any():
-            self.known.update(zip(compress(words, whole), self._align_ids(a.only(whole), b.only(whole))))
+            words = list(chain.from_iterable(compress(parts, whole)))
+            stops = np.cumsum([len(word.encode()) + 1 for word in words])
+            a, b = (side.only(whole).cut_after(stops) for side in (a, b))
+            self.known.update(zip(words, self._align_ids(a, b)))
+        return list(chain.from_iterable(compress(parts, ~whole)))
 
     def _align_ids(self, a: LaidOut, b: LaidOut) -> Iterator[tuple]:
         """Rows for texts that both sides spell alike."""
@@ -356,6 +378,7 @@ def _least_common_count(counts: DataFrame, common_pairs: int) -> int:
 
 def align_corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Groups and links between the tokens of a byte-level and a sentencepiece vocabulary per document."""
+    configure(spark)
     folder = os.environ["TOKENIZER_DIR"]
     align = token_aligner(spark, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     found = read_table(spark, root, "documents").select("doc_id", align("text").alias("found"))
