@@ -25,9 +25,8 @@ from urbanpulse.sources import store
 CELL_KEYS = ["year", "week", "week_start", "category", "neighbourhood"]
 
 
-def row_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """Distinct landed rows with the weekly cell each puts its request in (null if none)."""
-    rows = requests.dropDuplicates(["request_id", "snapshot_ts"])
+def with_cell(rows: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """``request_id``, ``snapshot_ts`` and the weekly cell each row puts its request in (null if none)."""
     ts = parse_timestamp_text("opened_date")
     d = F.to_date(ts)
     cell = F.struct(iso_year(d).alias("year"), iso_week(d).alias("week"),
@@ -38,6 +37,17 @@ def row_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return rows.select("request_id", "snapshot_ts", F.when(counted, cell).alias("cell"))
 
 
+def row_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Distinct landed rows with the weekly cell each puts its request in (null if none)."""
+    return with_cell(requests.dropDuplicates(["request_id", "snapshot_ts"]), rules)
+
+
+def latest_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Each request with the weekly cell of its latest export, the only row whose cell is worked out."""
+    latest = F.max_by(F.struct("snapshot_ts", *req.REQUIRED_FIELDS), "snapshot_ts")
+    return with_cell(requests.groupBy("request_id").agg(latest.alias("latest")).select("request_id", "latest.*"), rules)
+
+
 def cell_deltas(cells: DataFrame) -> DataFrame:
     """Per export and cell, the net change in volume that export causes."""
     by_request = Window.partitionBy("request_id").orderBy("snapshot_ts")

@@ -97,21 +97,21 @@ def stream_current_requests(stream: DataFrame, folder: str) -> DataFrame:
 
 # --- weekly volumes ----------------------------------------------------------------------
 
-def update_volumes(requests_state: DataFrame | None, cells_state: DataFrame | None,
-                   batch: DataFrame, rules: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """New (request cells, cell volumes) after a batch; a request counts in its latest export."""
-    incoming = (inc.row_cells(batch, rules).groupBy("request_id")
-                .agg(F.max_by(F.struct("snapshot_ts", "cell"), "snapshot_ts").alias("new")))
+def request_moves(requests_state: DataFrame | None, batch: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """The requests of a batch with their ``old`` and ``latest`` export and cell; the latest export wins."""
+    incoming = inc.latest_cells(batch, rules).select("request_id", F.struct("snapshot_ts", "cell").alias("new"))
     if requests_state is None:
-        old = incoming.select("request_id", F.lit(None).cast(incoming.schema["new"].dataType).alias("old"),
-                              "new")
-        untouched = None
+        old = incoming.withColumn("old", F.lit(None).cast(incoming.schema["new"].dataType))
     else:
         prev = requests_state.select("request_id", F.struct("snapshot_ts", "cell").alias("old"))
         old = incoming.join(prev, "request_id", "left")
-        untouched = requests_state.join(incoming.select("request_id"), "request_id", "left_anti")
-    newer = old["old"].isNull() | (F.col("new.snapshot_ts") > F.col("old.snapshot_ts"))
-    decided = old.withColumn("latest", F.when(newer, F.col("new")).otherwise(F.col("old")))
+    newer = F.col("old").isNull() | (F.col("new.snapshot_ts") > F.col("old.snapshot_ts"))
+    return old.select("request_id", "old", F.when(newer, F.col("new")).otherwise(F.col("old")).alias("latest"))
+
+
+def update_volumes(requests_state: DataFrame | None, cells_state: DataFrame | None,
+                   decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New (request cells, cell volumes) after the moves of a batch; both read the moves."""
     moves = decided.filter(~F.col("latest.cell").eqNullSafe(F.col("old.cell")))
     changes = F.array(F.struct(F.col("latest.cell").alias("c"), F.lit(1).alias("d")),
                       F.struct(F.col("old.cell").alias("c"), F.lit(-1).alias("d")))
@@ -119,7 +119,8 @@ def update_volumes(requests_state: DataFrame | None, cells_state: DataFrame | No
               .select("x.c.*", F.col("x.d").alias("delta"))
               .groupBy(*inc.CELL_KEYS).agg(F.sum("delta").alias("delta")))
     requests_new = decided.select("request_id", "latest.snapshot_ts", "latest.cell")
-    if untouched is not None:
+    if requests_state is not None:
+        untouched = requests_state.join(decided.select("request_id"), "request_id", "left_anti")
         requests_new = untouched.unionByName(requests_new)
     if cells_state is None:
         cells_new = deltas.select(*inc.CELL_KEYS, F.col("delta").cast("long").alias("volume"))
@@ -139,7 +140,8 @@ def stream_weekly_volumes(stream: DataFrame, folder: str, rules: list[tuple[str,
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         requests_state = store.read_sub_table(spark, table, "requests")
         cells_state = store.read_sub_table(spark, table, "cells")
-        requests_new, cells_new = update_volumes(requests_state, cells_state, batch, rules)
+        moves = request_moves(requests_state, batch, rules).persist()
+        requests_new, cells_new = update_volumes(requests_state, cells_state, moves)
         # The alerts read the new cells several times (anchors, category grid).
         cells_new = cells_new.persist() if payloads is not None else cells_new
         tables = {"requests": requests_new, "cells": cells_new}
@@ -147,6 +149,7 @@ def stream_weekly_volumes(stream: DataFrame, folder: str, rules: list[tuple[str,
             tables["alerts"] = alerts_from_weekly(cells_new, payloads)
         store.write_tables(tables, table)
         cells_new.unpersist()
+        moves.unpersist()
 
     run_until_caught_up(stream, f"{folder}/checkpoint", batch_fn)
     return store.read_sub_table(spark, table, "cells")
