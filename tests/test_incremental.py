@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from urbanpulse.operators.incremental import IncrementalVolumes
+from urbanpulse.functions.timeparse import parse_timestamp_text
+from urbanpulse.operators.incremental import IncrementalVolumes, latest_cells, row_cells
 from urbanpulse.session import new_run_dir
 
 
@@ -32,3 +33,14 @@ def test_one_merge_keeps_the_table_after_every_export(spark):
     stepwise = IncrementalVolumes(spark, new_run_dir(spark, "incremental"), [])
     assert volumes(stepwise.merge_all(rows, exports_per_merge=1)) == [("North", 2)]
     assert volumes(stepwise.table(times[1])) == [("North", 1), ("South", 1)]
+
+
+def test_open_times_are_parsed_once_per_row(spark):
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(")
+
+    rows = landed(spark)
+    once = parsers(rows.select(parse_timestamp_text("opened_date")))
+    assert once > 0
+    assert parsers(row_cells(rows, [])) == once
+    assert parsers(latest_cells(rows, [])) == once

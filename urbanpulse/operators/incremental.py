@@ -27,14 +27,15 @@ CELL_KEYS = ["year", "week", "week_start", "category", "neighbourhood"]
 
 def with_cell(rows: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``request_id``, ``snapshot_ts`` and the weekly cell each row puts its request in (null if none)."""
-    ts = parse_timestamp_text("opened_date")
-    d = F.to_date(ts)
-    cell = F.struct(iso_year(d).alias("year"), iso_week(d).alias("week"),
-                    monday_of(d).alias("week_start"),
+    # A column of its own, so that the text is parsed once and not for every part of the cell.
+    dated = rows.select("request_id", "snapshot_ts", *req.REQUIRED_FIELDS,
+                        F.to_date(parse_timestamp_text("opened_date")).alias("day"))
+    cell = F.struct(iso_year("day").alias("year"), iso_week("day").alias("week"),
+                    monday_of("day").alias("week_start"),
                     category_expr("service_type", rules).alias("category"),
                     F.col("neighbourhood").alias("neighbourhood"))
-    counted = req.is_valid() & ts.isNotNull()
-    return rows.select("request_id", "snapshot_ts", F.when(counted, cell).alias("cell"))
+    counted = req.is_valid() & F.col("day").isNotNull()
+    return dated.select("request_id", "snapshot_ts", F.when(counted, cell).alias("cell"))
 
 
 def row_cells(requests: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
