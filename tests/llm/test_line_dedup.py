@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from urbanpulse.llm import line_dedup as ld
 
 
@@ -103,8 +105,36 @@ def test_every_removed_line_resembles_another(spark, sf0001):
 
 
 def test_shingle_hashes_are_those_of_spark(spark):
-    lines = ["plain text of a line", "äöü and 中文字符 mixed with ASCII", "short", "exactly12byt"]
+    lines = ["plain text of a line", "äöü and 中文字符 mixed with 😀 and ASCII", "short", "exactly12byt"]
     rows = spark.createDataFrame([(line[k:k + 12],) for line in lines for k in range(len(line) - 11)], "s string")
-    hashes = ld.Shingles(lines).shingles()
-    got = (hashes[hashes != ld.NONE] ^ (1 << 63)).astype("int64").tolist()
-    assert got == [r.h for r in rows.selectExpr("xxhash64(s) AS h").collect()]
+    hashed = spark.createDataFrame([(line,) for line in lines], "line string").select(
+        ld.run_hashes(F.col("line"), 12).alias("hashes"))
+    got = [h for r in hashed.collect() for h in r.hashes]
+    assert got == [r.h for r in rows.selectExpr("xxhash64(encode(s, 'UTF-32')) AS h").collect()]
+
+
+def test_lines_are_compared_without_python_workers(spark):
+    lines = spark.createDataFrame([(1, "one line of text")], "hash long, line string")
+    compared = lines.withColumn("other", F.col("line")).select(ld.similarity("line", "other"))
+    for made in (ld.keyed_lines(lines), ld.gram_profiles(lines), compared):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_lines_near_the_limit_are_found(spark):
+    draw = random.Random(12)
+    rows, similar = [], set()
+    for k in range(300):
+        words = sentence(draw, 50).split()
+        changed = words.copy()
+        for at in draw.sample(range(50), 4):
+            changed[at] = sentence(draw, 1)
+        one, other = " ".join(words), " ".join(changed)
+        shared = len(grams(one) & grams(other)) / len(grams(one) | grams(other))
+        rows += [(k, one), (1000 + k, other)]
+        if 0.8 <= shared < 0.85:
+            similar.add(1000 + k)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {r.doc_id for r in ld.without_repeated_lines(documents).collect() if not r.text}
+    assert len(similar) > 50
+    assert len(similar & removed) >= 0.9 * len(similar)

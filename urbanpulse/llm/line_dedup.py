@@ -1,172 +1,101 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each line gets a MinHash sketch: the smallest hashes of its character shingles,
-taken at every position, so that scripts without spaces are covered too. Lines
-that share two of them become candidates, unless they are connected already.
-Short lines have too few shingles for that and are found by pairs of n-grams.
+Each line gets a MinHash sketch: the smallest hashes of its pairs of neighbouring
+words. Long stretches without a space count with all their runs of characters, so
+that scripts without spaces are covered too. Lines that share two hashes of their
+sketches become candidates, unless they are connected already. Short lines have
+too few pairs of words for that and are found by pairs of n-grams.
 Candidates are verified with the Jaccard similarity of all their character
 5-grams. Connected components join what is similar, and the first line of each
 component stays: that of the smallest document key, then the highest up.
 
-Equal lines share a hash, so only distinct lines are compared. Shingles and
-n-grams are hashed for many lines at once, in Arrow batches.
+Equal lines share a hash, so only distinct lines are compared.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from urbanpulse.llm.components import connected_components
 from urbanpulse.llm.scratch import written
+from urbanpulse.llm.spans import once
 from urbanpulse.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
 GRAM = 5
-#: Characters of a sketch shingle; ``hashes_of_12_bytes`` is made for this size.
-SHINGLE = 12
 #: Smallest hashes in a sketch; each pair of them is a band.
 SKETCH = 4
-#: Up to so many distinct shingles, a line is also found by its n-grams.
-FEW_SHINGLES = 32
-#: Words of 64 bits that hold the parities of a line's grams.
-PARITIES = 8
+#: Bytes from which a word counts as text without spaces, and the length of its runs.
+LONG_WORD = 32
+RUN = 12
+#: Up to so many characters, a line is also found by its n-grams.
+SHORT_LINE = 43
+#: Words of 64 bits that hold the parities of a line's grams; a power of two.
+PARITIES = 16
 #: Lines of a band with which all others are compared before every pair is.
 PIVOTS = 8
 #: Lines of a crowded band in one part; a cell holds two parts.
 MAX_CELL = 256
-#: Lines hashed at once, which bounds the memory of a task.
-STEP = 1000
-#: Stands where a line has no further hash.
-NONE = np.uint64(2**64 - 1)
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly; different values stay different."""
-    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0x9E3779B97F4A7C15)):
-        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
-    return values ^ (values >> np.uint64(32))
-
-
-def hashes_of_12_bytes(codes: np.ndarray) -> np.ndarray:
-    """XXH64, seed 42, as in Spark's ``xxhash64``, of the 12 bytes from each one on."""
-    def turned(h: np.ndarray, bits: int) -> np.ndarray:
-        return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
-
-    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
-        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-    two = codes[:-1] | (codes[1:] << np.uint64(8))
-    four = two[:-2] | (two[2:] << np.uint64(16))
-    eight = four[:-4] | (four[4:] << np.uint64(32))
-    h = turned(eight[:-4] * p2, 31) * p1 ^ (p5 + np.uint64(42 + 12))
-    h = turned(h, 27) * p1 + p4 ^ four[8:] * p1
-    h = turned(h, 23) * p2 + p3
-    h = (h ^ (h >> np.uint64(33))) * p2
-    h = (h ^ (h >> np.uint64(29))) * p3
-    return h ^ (h >> np.uint64(32))
-
-
-class Shingles:
-    """The characters of some lines, one after another, for hashing their shingles."""
-
-    def __init__(self, lines: list[str]):
-        self.sizes = np.array([len(line) + 1 for line in lines])
-        self.ends = np.cumsum(self.sizes) - 1  # each line ends with a line feed
-        self.starts = self.ends - self.sizes + 1
-        self.lines = lines
-        self.codes = np.frombuffer(("\n".join(lines) + "\n").encode("utf-32-le"), "<u4").astype(np.uint64)
-
-    def within_lines(self, hashes: np.ndarray, size: int) -> np.ndarray:
-        for k in range(size):
-            hashes[np.maximum(self.ends - k, self.starts)] = NONE
-        return hashes
-
-    def shingles(self) -> np.ndarray:
-        """The hash of the shingle from each character on, or NONE where the line ends before."""
-        hashes = np.full(len(self.codes), NONE)
-        if len(hashes) >= SHINGLE:
-            hashes[:1 - SHINGLE] = hashes_of_12_bytes(self.codes)
-        for start, line in zip(self.starts, self.lines):
-            if not line.isascii() and len(line) >= SHINGLE:
-                n = len(line) - SHINGLE + 1
-                hashes[start:start + n] = [
-                    xxhash.xxh64_intdigest(line[k:k + SHINGLE].encode(), 42) for k in range(n)]
-        return self.within_lines(hashes ^ np.uint64(1 << 63), SHINGLE)  # in the order of signed numbers
-
-    def grams(self) -> np.ndarray:
-        """The hash of the n-gram from each character on, or NONE where the line ends before."""
-        codes = mixed(self.codes)
-        rolled = codes.copy()
-        for k in range(1, GRAM):
-            rolled *= np.uint64(0x2545F4914F6CDD1D)
-            rolled[:-k] += codes[k:]
-        return self.within_lines(mixed(rolled), GRAM)
-
-    def smallest(self, hashes: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` smallest different hashes of each line."""
-        found, hashes = [], hashes.copy()
-        for _ in range(n):
-            found.append(np.minimum.reduceat(hashes, self.starts))
-            hashes[hashes == np.repeat(found[-1], self.sizes)] = NONE
-        return np.stack(found, axis=1)
-
-    def distinct(self, hashes: np.ndarray, line: int) -> np.ndarray:
-        """All different hashes of one line in order."""
-        own = np.sort(hashes[self.starts[line]:self.ends[line] + 1])
-        return own[:-1][own[1:] != own[:-1]]  # the last one is NONE
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * np.uint64(3) + mixed(second)).view(np.int64)
-
-
-def keys_of_lines(lines: list[str]) -> list[np.ndarray]:
-    """The bands of each line: one per pair of the smallest hashes of its shingles.
-
-    A line with few shingles also has a band for each pair of its smallest gram hashes,
-    two more than the grams it can lack in a similar line. So two such lines that
-    are similar always share a band.
+
+
+def run_hashes(text: Column, size: int) -> Column:
+    """The hash of the ``size`` characters from each character on, as far as there are so many.
+
+    In UTF-32, unlike in UTF-8, each run is found without counting characters from the start.
     """
-    text = Shingles(lines)
-    shingles, own_grams = text.shingles(), text.grams()
-    sketch = text.smallest(shingles, SKETCH)
-    a, b = np.array(list(itertools.combinations(range(SKETCH), 2))).T
-    banded, known = pair_keys(sketch[:, a], sketch[:, b]), sketch[:, b] != NONE
-    # So many different last bits are only found among as many shingles.
-    bits = np.where(shingles == NONE, np.uint64(0), np.uint64(1) << (shingles & np.uint64(63)))
-    many = np.bitwise_count(np.bitwise_or.reduceat(bits, text.starts)) > FEW_SHINGLES
-    keys = list(banded)
-    for k in np.flatnonzero(~many):
-        keys[k] = banded[k][known[k]]
-        if len(text.distinct(shingles, k)) <= FEW_SHINGLES:
-            found = text.distinct(own_grams, k)
-            prefix = found[:int(len(found) * (1 - MIN_SIMILARITY) + 1e-9) + 2]
-            c, d = np.triu_indices(len(prefix), 1) if len(prefix) > 1 else ([0] * len(prefix), [0] * len(prefix))
-            keys[k] = np.concatenate([keys[k], pair_keys(prefix[c], prefix[d])])
-    return keys
+    last = F.length(text) - size
+    hashes = once(F.encode(text, "UTF-32"), lambda codes: F.transform(
+        F.sequence(F.lit(0), last), lambda k: F.xxhash64(F.substring(codes, k * 4 + 1, F.lit(4 * size)))))
+    return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def grams(line: Column) -> Column:
+    """The hashes of the different character n-grams of a line."""
+    return F.array_distinct(run_hashes(line, GRAM))
+
+
+def pair_keys(hashes: Column) -> Column:
+    """One key for each two elements of an array."""
+    return F.flatten(F.transform(hashes, lambda a, k: F.transform(
+        F.slice(hashes, k + 2, F.size(hashes)), lambda b: F.xxhash64(a, b))))
+
+
+def gram_keys(line: Column) -> Column:
+    """One key for each pair of a line's smallest gram hashes, two more than it can lack in a similar line.
+
+    So two similar lines always share a key.
+    """
+    def of_grams(found: Column) -> Column:
+        prefix = F.slice(found, 1, F.floor(F.size(found) * (1 - MIN_SIMILARITY) + 1e-9).cast("int") + 2)
+        return F.when(F.size(found) == 1, found).otherwise(once(prefix, pair_keys))
+
+    return once(F.sort_array(grams(line)), of_grams)
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The lines with the ``keys`` of the bands in which similar ones meet, in place of their ``line``.
 
-    Whole rows pass through Python, so that no task carries a document's text along with each of its lines.
+    Features are the pairs of neighbouring words and the runs of characters in long words.
+    There is a band for each pair of the smallest hashes of a line's features. Short lines,
+    and those with too few features, have bands for their grams too.
     """
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("line").to_pylist()
-            keys = [k for at in range(0, len(texts), STEP) for k in keys_of_lines(texts[at:at + STEP])]
-            yield batch.drop_columns("line").append_column("keys", pa.array(keys, pa.list_(pa.int64())))
-
-    others = lines.drop("line")
-    return lines.mapInArrow(add_keys, others.schema.add("keys", ArrayType(LongType())))
+    line, words, features, sketch = F.col("line"), F.col("_words"), F.col("_features"), F.col("_sketch")
+    neighbours = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
+                            lambda a, b: F.xxhash64(a, b))
+    long_words = F.filter(words, lambda w: F.octet_length(w) >= LONG_WORD)
+    runs = F.flatten(F.transform(long_words, lambda w: run_hashes(w, RUN)))
+    sketched = lines.withColumn("_words", F.split(line, " ")).withColumn("_features", F.array_distinct(
+        F.when(F.exists(words, lambda w: F.octet_length(w) >= LONG_WORD), F.concat(neighbours, runs))
+        .otherwise(neighbours))).withColumn("_sketch", F.slice(F.sort_array(features), 1, SKETCH))
+    pairs = F.array(*[F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b)))
+                      for a, b in itertools.combinations(range(SKETCH), 2)])
+    few = F.size(sketch) < SKETCH
+    keys = (F.when(few, F.concat(pair_keys(sketch), gram_keys(line)))
+            .when(F.length(line) <= SHORT_LINE, F.concat(pairs, gram_keys(line))).otherwise(pairs))
+    return sketched.withColumn("keys", keys).drop("line", "_words", "_features", "_sketch")
 
 
 def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -181,50 +110,30 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("hash", F.xxhash64("line")))
 
 
-def distinct_grams(lines: list[str]) -> Iterator[np.ndarray]:
-    """The hashes of the different character n-grams of each line."""
-    for at in range(0, len(lines), STEP):
-        text = Shingles(lines[at:at + STEP])
-        hashes = text.grams()
-        yield from (text.distinct(hashes, k) for k in range(len(text.starts)))
-
-
 def similarity(a: str, b: str) -> Column:
     """Jaccard similarity of the character n-grams of two lines; 0 where neither has any.
 
     The grams are made row by row, after the joins, so that only lines are shuffled.
     """
-    @F.pandas_udf("double")
-    def jaccard(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for one, other in batches:
-            found = []
-            for x, y in zip(distinct_grams(one.tolist()), distinct_grams(other.tolist())):
-                both = np.sort(np.concatenate([x, y]))
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                found.append(shared / max(len(both) - shared, 1))
-            yield pd.Series(found, dtype="float64")
+    def of_sets(sets: Column) -> Column:
+        n = F.size(sets["a"]) + F.size(sets["b"])
+        return once(F.size(F.array_intersect(sets["a"], sets["b"])),
+                    lambda shared: shared / F.greatest(n - shared, F.lit(1)))
 
-    return jaccard(a, b)
+    return once(F.struct(grams(F.col(a)).alias("a"), grams(F.col(b)).alias("b")), of_sets)
 
 
 def gram_profiles(texts: DataFrame) -> DataFrame:
     """``hash``, the number ``n`` of distinct grams and their parities ``p0``, ``p1``, ...
 
     Every gram flips one bit of the parities. So two lines differ in at least as
-    many grams as their parities differ in bits.
+    many grams as their parities differ in bits. Lines without grams are left out.
     """
-    names = [f"p{k}" for k in range(PARITIES)]
-
-    @F.pandas_udf(", ".join(["n long", *[f"{p} long" for p in names]]))
-    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for lines in batches:
-            rows = np.zeros((len(lines), 1 + PARITIES), np.int64)
-            for row, found in zip(rows, distinct_grams(lines.tolist())):
-                flips = np.bincount((found % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
-                row[0], row[1:] = len(found), np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
-            yield pd.DataFrame(rows, columns=["n", *names])
-
-    return texts.select("hash", profile("line").alias("profile")).select("hash", "profile.*")
+    gram = F.col("gram")
+    word, bit = gram.bitwiseAND(F.lit(PARITIES - 1)), F.expr("shiftleft(1L, cast(shiftright(gram, 8) & 63 AS int))")
+    return texts.select("hash", F.explode(grams(F.col("line"))).alias("gram")).groupBy("hash").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0))).alias(f"p{k}") for k in range(PARITIES)])
 
 
 def may_be_similar(a: str, b: str) -> Column:
