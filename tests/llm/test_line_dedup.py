@@ -138,3 +138,19 @@ def test_lines_near_the_limit_are_found(spark):
     removed = {r.doc_id for r in ld.without_repeated_lines(documents).collect() if not r.text}
     assert len(similar) > 50
     assert len(similar & removed) >= 0.9 * len(similar)
+
+
+def test_sketches_hold_the_smallest_hashes_of_all(spark):
+    draw = random.Random(14)
+    # In the last two of these, too few lie below the limit.
+    rows = [[], [5], [5, 5, 3], [7] * 100, [2 ** 63 - 1 - k for k in range(100)]]
+    rows += [[draw.randrange(-2 ** 63, 2 ** 63) for _ in range(n)] for n in (3, 31, 32, 33, 60, 500, 5000)]
+    hashes = spark.createDataFrame(list(enumerate(rows)), "id long, hashes array<long>")
+    got = {r.id: r.found for r in hashes.select("id", ld.smallest(F.col("hashes"), 4).alias("found")).collect()}
+    assert got == {k: sorted(set(row))[:4] for k, row in enumerate(rows)}
+
+
+def test_a_text_is_hashed_once_and_not_for_each_of_its_lines(spark):
+    documents = spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string")
+    plan = ld.document_lines(documents, "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(text" not in plan.split("Generate")[0]

@@ -33,6 +33,8 @@ LONG_WORD = 32
 RUN = 12
 #: Up to so many characters, a line is also found by its n-grams.
 SHORT_LINE = 43
+#: So many of a line's features are expected below the limit under which its sketch is sought first.
+LIKELY = 16
 #: Words of 64 bits that hold the parities of a line's grams; a power of two.
 PARITIES = 16
 #: Lines of a band with which all others are compared before every pair is.
@@ -46,10 +48,10 @@ def run_hashes(text: Column, size: int) -> Column:
 
     In UTF-32, unlike in UTF-8, each run is found without counting characters from the start.
     """
-    last = F.length(text) - size
     hashes = once(F.encode(text, "UTF-32"), lambda codes: F.transform(
-        F.sequence(F.lit(0), last), lambda k: F.xxhash64(F.substring(codes, k * 4 + 1, F.lit(4 * size)))))
-    return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
+        F.sequence(F.lit(1), F.octet_length(codes) - (4 * size - 1), F.lit(4)),
+        lambda k: F.xxhash64(F.substring(codes, k, F.lit(4 * size)))))
+    return F.when(F.length(text) >= size, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def grams(line: Column) -> Column:
@@ -75,6 +77,23 @@ def gram_keys(line: Column) -> Column:
     return once(F.sort_array(grams(line)), of_grams)
 
 
+def smallest(hashes: Column, n: int) -> Column:
+    """The ``n`` smallest different hashes, in order.
+
+    Sorting all of them is rarely needed: most often enough lie below a limit.
+    """
+    def in_order(found: Column) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(found)), 1, n)
+
+    def of_all(found: Column) -> Column:
+        limit = (F.lit(2.0 ** 64) * LIKELY / F.size(found) - F.lit(2.0 ** 63)).cast("long")
+        low = once(limit, lambda most: in_order(F.filter(found, lambda h: h <= most)))
+        return F.when(F.size(found) <= 2 * LIKELY, in_order(found)).otherwise(
+            once(low, lambda few: F.when(F.size(few) == n, few).otherwise(in_order(found))))
+
+    return once(hashes, of_all)
+
+
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The lines with the ``keys`` of the bands in which similar ones meet, in place of their ``line``.
 
@@ -87,9 +106,9 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
                             lambda a, b: F.xxhash64(a, b))
     long_words = F.filter(words, lambda w: F.octet_length(w) >= LONG_WORD)
     runs = F.flatten(F.transform(long_words, lambda w: run_hashes(w, RUN)))
-    sketched = lines.withColumn("_words", F.split(line, " ")).withColumn("_features", F.array_distinct(
-        F.when(F.exists(words, lambda w: F.octet_length(w) >= LONG_WORD), F.concat(neighbours, runs))
-        .otherwise(neighbours))).withColumn("_sketch", F.slice(F.sort_array(features), 1, SKETCH))
+    sketched = lines.withColumn("_words", F.split(line, " ")).withColumn(
+        "_features", F.when(F.exists(words, lambda w: F.octet_length(w) >= LONG_WORD), F.concat(neighbours, runs))
+        .otherwise(neighbours)).withColumn("_sketch", smallest(features, SKETCH))
     pairs = F.array(*[F.xxhash64(F.get(sketch, F.lit(a)), F.get(sketch, F.lit(b)))
                       for a, b in itertools.combinations(range(SKETCH), 2)])
     few = F.size(sketch) < SKETCH
@@ -105,7 +124,9 @@ def document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     different texts are told apart; equal rows count as one document.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    return (documents.select(doc.alias("doc"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    # The text is hashed before it is split, so once and not for each line.
+    return (documents.select(doc.alias("doc"), F.col(text).alias("text"))
+            .select("doc", F.posexplode(F.split("text", "\n")).alias("position", "line"))
             .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("hash", F.xxhash64("line")))
 
@@ -173,28 +194,30 @@ def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
             profiles.withColumnRenamed("hash", "other").alias("b"), "other").filter(may_be_similar("a", "b"))
         return verified(found.select("hash", "other"))
 
-    def open_members(groups: DataFrame) -> DataFrame:
-        """The members of bands whose lines are not all connected, with their components."""
+    def open_members(groups: DataFrame, *found: Column) -> DataFrame:
+        """The members of bands whose lines are not all connected, their components and what is found of the band."""
         grouped = members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
             "component", F.coalesce("component", "hash"))
-        in_order = F.struct(F.xxhash64("hash", "band"), "hash", "component")
-        open_bands = grouped.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
-            *[F.min(F.when(F.pmod("hash", F.lit(PIVOTS)) == k, in_order)).alias(f"pivot{k}") for k in range(PIVOTS)])
-        pivots = F.array_compact(F.array(*[f"pivot{k}" for k in range(PIVOTS)]))
-        return written(grouped.join(open_bands.filter("low < high").select("band", "size", pivots.alias("pivots")),
-                                    "band"), "open-bands")
+        bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *found)
+        return written(grouped.join(bands.filter("low < high").drop("low", "high"), "band"), "open-bands")
 
     links = compared(members.filter("hash > first").select("hash", F.col("first").alias("other")))
     groups = connected_components(links)
-    to_pivots = open_members(groups).select("hash", "component", F.explode("pivots").alias("pivot")).filter(
-        "component != pivot.component").select(F.greatest("hash", "pivot.hash").alias("hash"),
-                                               F.least("hash", "pivot.hash").alias("other"))
+    # A band's own order of its lines, from which the hash can be told again.
+    order = F.col("hash").bitwiseXOR(F.xxhash64("band"))
+    chosen = [F.when(F.pmod("hash", F.lit(PIVOTS)) == k, order) for k in range(PIVOTS)]
+    pivots = open_members(groups, *[F.min(of).alias(f"pivot{k}") for k, of in enumerate(chosen)],
+                          *[F.min_by("component", of).alias(f"component{k}") for k, of in enumerate(chosen)])
+    to_pivots = pivots.select("hash", "component", F.xxhash64("band").alias("mask"), F.explode(F.array(*[
+        F.struct(F.col(f"pivot{k}").alias("order"), F.col(f"component{k}").alias("component"))
+        for k in range(PIVOTS)])).alias("pivot")).filter("component != pivot.component").withColumn(
+        "pivot", F.col("pivot.order").bitwiseXOR(F.col("mask"))).select(
+        F.greatest("hash", "pivot").alias("hash"), F.least("hash", "pivot").alias("other"))
     links = groups.toDF("hash", "other").union(compared(to_pivots))
     groups = connected_components(links)
 
     parts = F.ceil(F.col("size") / MAX_CELL).cast("int")
-    cells = open_members(groups).select(
+    cells = open_members(groups, F.count(F.lit(1)).alias("size")).select(
         "hash", "component", "band", F.pmod("hash", parts).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other_part"))
     cells = written(cells.select("hash", "component", F.xxhash64(
